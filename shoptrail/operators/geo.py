@@ -39,7 +39,10 @@ def country_index(
         keep_null_ids=keep_null_ids,
         keep=tuple(block_columns),
     )
-    labelled = country_ranges(ranges, read_locations(locations, keep=tuple(location_columns)), keep=tuple(location_columns))
+    # read_locations has checked that location ids are unique.
+    labelled = country_ranges(
+        ranges, read_locations(locations, keep=tuple(location_columns)), keep=tuple(location_columns), check_ids=False
+    )
     payload = ["country_id", "country", *location_columns, *block_columns]
     return build_range_index(labelled, payload, bucket_bits)
 

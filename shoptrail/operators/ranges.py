@@ -49,14 +49,18 @@ def block_ranges(
     return out
 
 
-def country_ranges(ranges: DataFrame, locations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def country_ranges(
+    ranges: DataFrame, locations: DataFrame, keep: Sequence[str] = (), check_ids: bool = True
+) -> DataFrame:
     """Label ranges with ``country`` from ``(country_id, country, ...)`` locations.
 
-    The location dimension must have unique ids; an id with no row gives a
-    NULL country and the range is kept. ``keep`` names location columns to
-    carry along (for example ``continent_name``).
+    The location dimension must have unique ids (checked unless
+    ``check_ids`` is False because the caller already did); an id with no
+    row gives a NULL country and the range is kept. ``keep`` names location
+    columns to carry along (for example ``continent_name``).
     """
-    require_unique(locations, ["country_id"], "locations.country_id")
+    if check_ids:
+        require_unique(locations, ["country_id"], "locations.country_id")
     dim = locations.select("country_id", "country", *keep)
     return ranges.join(F.broadcast(dim), "country_id", "left")
 
@@ -236,10 +240,10 @@ def overlapping_pairs(ranges: DataFrame) -> DataFrame:
 def parsed_networks(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``network`` plus ``ip_start``, ``ip_end`` and ``prefix``; malformed texts dropped.
 
-    The parse sits behind a generator so that filters derived from its
-    fields are not rewritten into copies of the whole parse expression.
+    The block dimension is parsed once per session and then served from the
+    range index's cache, so the parse is left open to the optimizer here.
     """
-    parsed = blocks.select("network", *keep, F.explode(F.array(parse_network("network"))).alias("_net"))
+    parsed = blocks.select("network", *keep, parse_network("network").alias("_net"))
     return parsed.where(F.col("_net").isNotNull()).select(
         "network",
         F.col("_net.ip_start").alias("ip_start"),

@@ -57,7 +57,12 @@ def ingest(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_sized(tag_event_day(batch.select("value")), path, target_bytes, f"b{batch_id:09d}")
+        # Sizing and writing both read the batch; keep it rather than re-read the source.
+        tagged = tag_event_day(batch.select("value")).persist()
+        try:
+            write_sized(tagged, path, target_bytes, f"b{batch_id:09d}")
+        finally:
+            tagged.unpersist()
 
     writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
