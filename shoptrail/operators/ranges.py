@@ -258,22 +258,48 @@ def with_prefix(blocks: DataFrame) -> DataFrame:
     return parsed_networks(blocks)
 
 
-def coalesce_ranges(ranges: DataFrame) -> DataFrame:
+def coalesce_ranges(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Merge runs of touching ranges that share a ``country_id``.
 
-    Within one country, disjoint ranges sorted by start are touching exactly
-    when a range starts one past the previous end, so a running count of run
-    breaks numbers the merged ranges (gaps and islands). The window is per
-    country over the fixed-size block dimension.
+    A range opens a run unless a range of the same country ends one address
+    before it; that test is an equi-join on ``(country_id, address)``, keyed
+    by address so a country holding most ranges spreads over every task.
+    Ranges are disjoint, so a run covers a gap-free interval that no other
+    range starts inside: the run of any range is the one opened by the
+    greatest run start at or below it, whatever its country. That running
+    maximum is taken per address bucket (at most ``2**(32-bucket_bits)``
+    ranges each); a bucket with no run start of its own inherits the maximum
+    of the buckets before it, computed over one row per non-empty bucket,
+    at most ``2**bucket_bits`` rows. Runs are then summed with map-side
+    combining, so a long run is no hot key either.
     """
-    w = Window.partitionBy("country_id").orderBy("ip_start")
-    marked = ranges.select("ip_start", "ip_end", "country_id").withColumn(
-        "_break",
-        F.when(F.lag("ip_end").over(w) + 1 == F.col("ip_start"), F.lit(0)).otherwise(F.lit(1)),
+    shift = 32 - bucket_bits
+    r = ranges.select("ip_start", "ip_end", "country_id").withColumn("_bucket", F.shiftright("ip_start", shift))
+    ends = r.select(
+        (F.col("ip_end") + 1).alias("_next"),
+        F.col("country_id").alias("_prev_country"),
+    )
+    continued = r.join(
+        ends,
+        (r["ip_start"] == ends["_next"]) & r["country_id"].eqNullSafe(ends["_prev_country"]),
+        "left_semi",
+    ).select("ip_start", F.lit(True).alias("_continues"))
+    marked = r.join(continued, "ip_start", "left").withColumn(
+        "_opens", F.when(F.col("_continues").isNull(), F.col("ip_start"))
+    )
+    in_bucket = Window.partitionBy("_bucket").orderBy("ip_start").rowsBetween(Window.unboundedPreceding, 0)
+    local = marked.withColumn("_local", F.max("_opens").over(in_bucket))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        marked.groupBy("_bucket")
+        .agg(F.max("_opens").alias("_last"))
+        .withColumn("_carry", F.max("_last").over(before))
+        .select("_bucket", "_carry")
     )
-    runs = marked.withColumn("_run", F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return runs.groupBy("country_id", "_run").agg(
+    runs = local.join(F.broadcast(carry), "_bucket").withColumn("_run", F.coalesce("_local", "_carry"))
+    return runs.groupBy("_run").agg(
         F.min("ip_start").alias("ip_start"),
         F.max("ip_end").alias("ip_end"),
+        F.first("country_id").alias("country_id"),
         F.count(F.lit(1)).alias("blocks"),
     ).select("ip_start", "ip_end", "country_id", "blocks")

@@ -207,6 +207,35 @@ def test_coalesce_ranges_against_brute_force(spark):
     assert got == [(0, 19, 1, 2), (20, 29, 2, 1), (30, 49, 1, 2), (60, 69, 1, 1), (70, 79, None, 1)]
 
 
+def _coalesce_brute_force(rows):
+    merged = []
+    for start, end, cid in sorted(rows):
+        if merged and merged[-1][1] + 1 == start and merged[-1][2] == cid:
+            merged[-1] = (merged[-1][0], end, cid, merged[-1][3] + 1)
+        else:
+            merged.append((start, end, cid, 1))
+    return sorted(merged, key=lambda t: t[0])
+
+
+def test_coalesce_ranges_with_a_hot_country_across_buckets(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, at = [], 0
+    # One country holds most ranges; runs cross bucket edges and long gaps.
+    while at < 2**20 and len(rows) < 3000:
+        at += rng.choice([0, 0, 0, 1, 17, 5000, 70000])
+        width = rng.choice([1, 16, 256, 4096, 65536])
+        cid = rng.choice([1, 1, 1, 1, 2, 3, None])
+        rows.append((at, at + width - 1, cid))
+        at += width
+    df = spark.createDataFrame(rows, "ip_start bigint, ip_end bigint, country_id bigint")
+    want = _coalesce_brute_force(rows)
+    for bits in (16, 24):
+        got = sorted((tuple(r) for r in coalesce_ranges(df, bucket_bits=bits).collect()), key=lambda t: t[0])
+        assert got == want
+
+
 def test_index_is_broadcast_only_under_its_bound(spark):
     blocks, locations = _dims(spark)
     from shoptrail.operators.ranges import block_ranges, country_ranges
