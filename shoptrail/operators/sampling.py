@@ -30,8 +30,26 @@ def _draw(seed: int, purpose: int, modulus: Column) -> Column:
 
 
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
-    # The dimensions are small and fixed, so one ordered window numbers them.
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
+    """``df`` with ``name`` = 0, 1, 2, ... in the total order ``order``.
+
+    A distributed sort range-partitions the rows; each sorted partition is
+    numbered on its own, and its offset is the running sum of the row
+    counts of the partitions before it, taken over one row per partition.
+    No task holds more than one sorted partition. The sorted frame is
+    checkpointed so that both uses see the same partitions.
+    """
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("_part").orderBy(*order)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ordered.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .select("_part", "_offset")
+    )
+    # One row per partition of the sort: small whatever the data size.
+    numbered = ordered.withColumn("_local", F.row_number().over(local) - 1).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local")
 
 
 def _local_text(local_seconds: Column) -> Column:

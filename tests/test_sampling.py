@@ -42,3 +42,14 @@ def test_draws_cover_every_product(spark):
     # The repeated catalogue row is drawn about twice as often.
     assert set(counts) == {"Set A", "Cam ", "Iron X"}
     assert 1.6 < counts["Set A"] / counts["Cam "] < 2.4
+
+
+def test_numbering_is_consecutive_in_order_across_partitions(spark):
+    from shoptrail.operators.sampling import _numbered
+
+    rows = [(i % 97, f"k{i % 13}") for i in range(2000)] + [(5, "k5")] * 30
+    df = spark.createDataFrame(rows, "a int, b string").repartition(7)
+    got = [(r.a, r.b, r.n) for r in _numbered(df, ["a", "b"], "n").collect()]
+    assert sorted(n for _, _, n in got) == list(range(len(rows)))
+    in_order = [(a, b) for a, b, _ in sorted(got, key=lambda t: t[2])]
+    assert in_order == sorted((a, b) for a, b in rows)
