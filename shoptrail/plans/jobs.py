@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.address import block_size
-from shoptrail.functions.lines import event_day, line_field
+from shoptrail.functions.lines import UNKNOWN_DAY, event_day, line_field
 from shoptrail.functions.times import written_instant
 from shoptrail.operators import quality
 from shoptrail.operators.checks import require_unique
@@ -177,6 +177,11 @@ def country_spend_by_location_id(spark: SparkSession, base: str) -> DataFrame:
     return reports.country_spend(t.purchases, t.country_index(id_col="geoname_id"))
 
 
+def country_spend_share(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.country_spend_share(t.purchases, t.country_index())
+
+
 def daily_country_spend(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.daily_country_spend(t.purchases, t.country_index())
@@ -217,6 +222,11 @@ def top_blocks_by_purchases(spark: SparkSession, base: str, k: int = 20) -> Data
     return reports.top_blocks_by_purchases(t.purchases, t.block_index(), k)
 
 
+def block_hit_rate(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.block_hit_rate(t.purchases, t.block_index())
+
+
 def proxy_satellite_purchases(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.proxy_satellite_purchases(t.purchases, t.block_index())
@@ -342,6 +352,21 @@ def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def daily_unknown_day_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC arrival day: lines, and lines whose written time gives no event day.
+
+    Lines without a readable day are routed to the ``unknown`` day folder; a
+    rise on some arrival day points at a collector clock or a new writer
+    format. One aggregation with map-side combining per arrival day.
+    """
+    lines = Tables(spark, base).purchase_lines
+    arrival = F.date_from_unix_date(F.floor(F.unix_seconds("arrival_ts") / 86400).cast("int")).cast("string")
+    unknown = event_day(line_field("value", 3)) == F.lit(UNKNOWN_DAY)
+    return lines.groupBy(arrival.alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(unknown).alias("unknown_lines")
+    )
+
+
 def resent_line_report(spark: SparkSession, base: str) -> DataFrame:
     """Line texts seen more than once, with copies and first and last arrival."""
     lines = Tables(spark, base).purchase_lines

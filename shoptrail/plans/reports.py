@@ -10,7 +10,7 @@ as decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.address import block_size, ip_to_number
@@ -96,6 +96,24 @@ def top_countries_by_spend(purchases: DataFrame, index: RangeIndex, k: int = 10)
     return top_k(sums, "total_sum", ["country"], k)
 
 
+def country_spend_share(purchases: DataFrame, index: RangeIndex) -> DataFrame:
+    """Each resolved country's purchases and spend with its share of all resolved ones.
+
+    Shares read a top-k report against the whole. The totals are taken over
+    the per-country sums, one row per country, so they cost nothing extra
+    and the window that spreads them is bounded by the country dimension.
+    """
+    sums = country_spend(purchases, index)
+    everything = Window.partitionBy()
+    return sums.select(
+        "country",
+        "purchases",
+        "total_sum",
+        (F.col("purchases") / F.sum("purchases").over(everything)).alias("purchase_share"),
+        (F.col("total_sum") / F.sum("total_sum").over(everything)).alias("spend_share"),
+    )
+
+
 def daily_country_spend(purchases: DataFrame, index: RangeIndex) -> DataFrame:
     return (
         with_known_country(purchases, index)
@@ -271,6 +289,26 @@ def top_blocks_by_purchases(purchases: DataFrame, block_index: RangeIndex, k: in
     return top_k(per_block, "purchases", ["network"], k).select("network", "country", "purchases", "total_sum")
 
 
+def block_hit_rate(purchases: DataFrame, block_index: RangeIndex) -> DataFrame:
+    """Purchases resolved per prefix length of the holding block, with their share.
+
+    A row with prefix NULL counts the purchases that no block holds, so the
+    shares over all rows sum to one. ``blocks`` is the number of blocks of
+    that length that hold at least one purchase. The counts guide the choice
+    of ``bucket_bits``: long runs of short prefixes mean many buckets per
+    range. Purchases aggregate per block first, so the prefix groups see one
+    row per block, not one per purchase.
+    """
+    found = lookup(purchases, block_index, "ip_address", "left")
+    per_block = found.groupBy("network").agg(_count("purchases"))
+    prefix = F.split_part(F.col("network"), F.lit("/"), F.lit(2)).try_cast("int")
+    per_prefix = per_block.groupBy(prefix.alias("prefix")).agg(
+        F.count("network").alias("blocks"), F.sum("purchases").alias("purchases")
+    )
+    everything = Window.partitionBy()
+    return per_prefix.withColumn("share", F.col("purchases") / F.sum("purchases").over(everything))
+
+
 def proxy_satellite_purchases(purchases: DataFrame, block_index: RangeIndex) -> DataFrame:
     """Purchases and spend by the proxy and satellite flags of the holding block."""
     return (
