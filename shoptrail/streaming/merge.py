@@ -6,6 +6,12 @@ already at ``b`` or later are skipped, the others get old + new totals and
 are rewritten with dynamic partition overwrite. A batch merged twice, for
 example when a stream replays it after a failure, therefore changes
 nothing, and untouched days are never rewritten.
+
+The merged rows of batch ``b`` are stored in ``<table>-merge-b<b>`` before
+any partition is replaced, and the folder is removed once they are in. A
+merge cut off while replacing partitions is finished from that folder when
+the batch is replayed. Resetting the stream's checkpoint after such a stop
+requires removing a leftover folder first, since batch ids start again.
 """
 
 from __future__ import annotations
@@ -39,34 +45,65 @@ def merge_totals(
     if day_col not in keys:
         raise ValueError(f"keys must include the partition column {day_col!r}")
     schema = stored_schema(batch, keys, measures)
-    batch = batch.persist()
-    try:
-        # The days of one batch are few; they select the partitions to read.
-        days = [r[0] for r in batch.select(day_col).distinct().collect()]
-        if not days:
-            return
-        incoming = batch.where(F.col(day_col).isin(days)).select(*keys, *measures)
-        if path_exists(spark, table):
-            stored = spark.read.schema(schema).parquet(table).where(F.col(day_col).isin(days))
-            # Days that already absorbed this batch (or a later one) are skipped.
-            done = stored.where(F.col("applied_batch") >= batch_id).select(day_col).distinct()
-            rows = stored.select(*keys, *measures).unionByName(incoming).join(done, day_col, "left_anti")
-        else:
-            rows = incoming
-        # Sums keep the batch's types, so every merge writes the same schema.
-        totals = [F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]
-        merged = rows.groupBy(*keys).agg(*totals).withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-        # Cut the lineage: the result replaces partitions it was read from.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition(day_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col)
-            .parquet(table)
-        )
-    finally:
-        batch.unpersist()
+    # The merged rows replace the partitions they were read from, so they
+    # are first stored whole in a folder named for the batch. A merge that
+    # stopped while replacing partitions is finished from that folder when
+    # the batch is replayed, without reading the half-replaced table.
+    staging = f"{table.rstrip('/')}-merge-b{batch_id:09d}"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        batch = batch.persist()
+        try:
+            merged = _merged(spark, table, batch, batch_id, keys, measures, day_col, schema)
+            if merged is None:
+                return
+            merged.repartition(day_col).write.mode("overwrite").parquet(staging)
+        finally:
+            batch.unpersist()
+    (
+        spark.read.schema(schema)
+        .parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col)
+        .parquet(table)
+    )
+    _remove(spark, staging)
+
+
+def _merged(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    day_col: str,
+    schema: StructType,
+) -> DataFrame | None:
+    """Stored totals of the batch's days plus the batch; None for an empty batch."""
+    # The days of one batch are few; they select the partitions to read.
+    days = [r[0] for r in batch.select(day_col).distinct().collect()]
+    if not days:
+        return None
+    incoming = batch.where(F.col(day_col).isin(days)).select(*keys, *measures)
+    if path_exists(spark, table):
+        stored = spark.read.schema(schema).parquet(table).where(F.col(day_col).isin(days))
+        # Days that already absorbed this batch (or a later one) are skipped.
+        done = stored.where(F.col("applied_batch") >= batch_id).select(day_col).distinct()
+        rows = stored.select(*keys, *measures).unionByName(incoming).join(done, day_col, "left_anti")
+    else:
+        rows = incoming
+    # Sums keep the batch's types, so every merge writes the same schema.
+    totals = [F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]
+    merged = rows.groupBy(*keys).agg(*totals).withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    return merged.select(*schema.fieldNames())
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this module created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def stored_schema(batch: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> StructType:

@@ -126,6 +126,26 @@ def test_merge_applies_a_batch_once(spark, tmp_dir):
     assert got == [("2018-10-19", "TV", 2), ("2018-10-20", "TV", 6), ("2018-10-21", "IRON", 1)]
 
 
+def test_merge_cut_off_while_replacing_days_is_finished_on_replay(spark, tmp_dir):
+    import shutil
+
+    from shoptrail.streaming.merge import _merged, stored_schema
+
+    table = os.path.join(tmp_dir, "totals")
+    schema = "dt string, category string, c bigint"
+    b0 = spark.createDataFrame([("2018-10-19", "TV", 2), ("2018-10-20", "TV", 1)], schema)
+    b1 = spark.createDataFrame([("2018-10-20", "TV", 5), ("2018-10-21", "IRON", 1)], schema)
+    merge_totals(spark, table, b0, 0, ["dt", "category"], ["c"])
+    # Batch 1 stored its merged rows, then stopped after removing one old day.
+    staged = _merged(spark, table, b1, 1, ["dt", "category"], ["c"], "dt", stored_schema(b1, ["dt", "category"], ["c"]))
+    staged.write.parquet(f"{table}-merge-b{1:09d}")
+    shutil.rmtree(os.path.join(table, "dt=2018-10-20"))
+    merge_totals(spark, table, b1, 1, ["dt", "category"], ["c"])
+    got = sorted(tuple(r) for r in read_totals(spark, table, schema).collect())
+    assert got == [("2018-10-19", "TV", 2), ("2018-10-20", "TV", 6), ("2018-10-21", "IRON", 1)]
+    assert not os.path.exists(f"{table}-merge-b{1:09d}")
+
+
 def test_incremental_counts_equal_counting_at_once(spark, tmp_dir):
     table = os.path.join(tmp_dir, "merged")
     _run_two_waves(spark, tmp_dir, lambda lines, cp: jobs.incremental_category_counts(lines, table, cp))
