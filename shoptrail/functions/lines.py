@@ -67,12 +67,12 @@ def event_day(c: Column | str) -> Column:
     are ignored.
     """
     text = as_col(c)
-    y = F.regexp_extract(text, DAY_PATTERN, 1)
-    m = F.regexp_extract(text, DAY_PATTERN, 2)
-    d = F.regexp_extract(text, DAY_PATTERN, 3)
+    # One regex match per row; its three parts are split off the matched text.
+    parts = F.split(F.regexp_extract(text, DAY_PATTERN, 0), "-")
+    y, m, d = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     yi, mi, di = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
     month_ok = (yi >= 1) & (mi >= 1) & (mi <= 12) & (di >= 1)
     first_of_month = F.when(month_ok, F.make_date(yi, mi, F.lit(1)))
     day_ok = month_ok & (di <= F.dayofmonth(F.last_day(first_of_month)))
-    text_day = F.concat_ws("-", F.lpad(y.try_cast("int").cast("string"), 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    text_day = F.concat_ws("-", F.lpad(yi.cast("string"), 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     return F.when(F.coalesce(day_ok, F.lit(False)), text_day).otherwise(F.lit(UNKNOWN_DAY))
