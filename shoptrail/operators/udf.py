@@ -1,12 +1,14 @@
 """``findCountry``: the country lookup as a SQL function for the session.
 
-SQL users call ``findCountry(ip_address)`` on a column or a literal. The
-function is a vectorised pandas UDF: each Arrow batch of addresses is parsed
-with numpy and located in the sorted range starts with ``searchsorted``.
-The ranges come from the same checked index as the join-based enrichment,
-so both always agree. The sorted arrays are collected once and broadcast,
-which is why their measured size is bounded first; the join in
-``shoptrail.operators.geo`` stays the default for DataFrame jobs.
+SQL users call ``findCountry(ip_address)`` on a column or a literal. It is a
+temporary SQL function: its body parses the address text to a number with
+built-in expressions, inside generated code, and hands only the numbers to
+a vectorised pandas UDF that locates them in the sorted range starts with
+``searchsorted``. The ranges come from the same checked index as the
+join-based enrichment, so both always agree. The sorted arrays are
+collected once and broadcast, which is why their measured size is bounded
+first; the join in ``shoptrail.operators.geo`` stays the default for
+DataFrame jobs.
 """
 
 from __future__ import annotations
@@ -23,10 +25,25 @@ from shoptrail.operators.checks import DataCheckError, measure
 MAX_FUNCTION_BYTES = 256 * 1024 * 1024
 
 
+def _octet(i: int) -> str:
+    return f"try_cast(split_part(ip, '.', {i}) AS BIGINT)"
+
+
+# The address rule of ``shoptrail.functions.address.ip_to_number`` in SQL:
+# four dot-separated groups of ASCII digits, each 0-255, else NULL.
+ADDRESS_NUMBER_SQL = (
+    # The SQL literal escapes its backslash, so the pattern ends in \z (end of text).
+    r"CASE WHEN ip RLIKE '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+\\z'"
+    + "".join(f" AND {_octet(i)} <= 255" for i in range(1, 5))
+    + f" THEN {_octet(1)} * 16777216 + {_octet(2)} * 65536 + {_octet(3)} * 256 + {_octet(4)} END"
+)
+
+
 def register_find_country(spark: SparkSession, ranges: DataFrame, name: str = "findCountry") -> None:
     """Register ``name(ip STRING) -> STRING`` over ``(ip_start, ip_end, country)`` ranges.
 
-    Ranges must be disjoint; overlaps raise ``DataCheckError``.
+    Ranges must be disjoint; overlaps raise ``DataCheckError``. A helper
+    ``<name>_by_number(BIGINT)`` is registered beside it.
     """
     dim = ranges.select("ip_start", "ip_end", "country")
     _, size = measure(dim)
@@ -39,36 +56,24 @@ def register_find_country(spark: SparkSession, ranges: DataFrame, name: str = "f
         raise DataCheckError("address ranges overlap; an address would match two blocks")
     shared = spark.sparkContext.broadcast((starts, ends, pdf["country"].to_numpy(dtype=object)))
 
-    # Defined here so that it ships with the function to Python workers.
-    def parse(texts: pd.Series) -> np.ndarray:
-        """Address numbers for a batch of texts; -1 where a text is not valid."""
-        s = texts.astype("object")
-        ok = s.str.fullmatch(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", na=False).to_numpy(dtype=bool)
-        out = np.full(len(s), -1, dtype=np.int64)
-        if ok.any():
-            digits = s[ok].str.split(".", expand=True).apply(lambda col: col.str.lstrip("0"))
-            short = digits.apply(lambda col: col.str.len() <= 3).all(axis=1).to_numpy(dtype=bool)
-            # Leading zeros are dropped; more than three digits left is over 255.
-            octs = digits.apply(lambda col: pd.to_numeric(col.where(col.str.len().between(1, 3), "0")))
-            octs = octs.to_numpy(dtype=np.int64)
-            good = short & (octs <= 255).all(axis=1)
-            nums = octs[:, 0] * 16777216 + octs[:, 1] * 65536 + octs[:, 2] * 256 + octs[:, 3]
-            idx = np.flatnonzero(ok)
-            out[idx[good]] = nums[good]
-        return out
-
     @pandas_udf("string")
-    def find_country(ip: pd.Series) -> pd.Series:
+    def by_number(numbers: pd.Series) -> pd.Series:
         s, e, names = shared.value
-        nums = parse(ip)
+        known = numbers.notna().to_numpy()
+        nums = numbers.fillna(-1).astype(np.int64).to_numpy()
         pos = np.searchsorted(s, nums, side="right") - 1
-        hit = (nums >= 0) & (pos >= 0)
+        hit = known & (pos >= 0)
         hit[hit] = nums[hit] <= e[pos[hit]]
         out = np.full(len(nums), None, dtype=object)
         out[hit] = names[pos[hit]]
         return pd.Series(out, dtype=object)
 
-    spark.udf.register(name, find_country)
+    helper = f"{name}_by_number"
+    spark.udf.register(helper, by_number)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS STRING "
+        f"RETURN {helper}({ADDRESS_NUMBER_SQL})"
+    )
 
 
 def apply_find_country(spark: SparkSession, purchases: DataFrame, name: str = "findCountry") -> DataFrame:

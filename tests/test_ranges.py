@@ -176,6 +176,28 @@ def test_function_on_literal(spark):
     assert spark.sql("SELECT findCountryLit('10.0.0.5'), findCountryLit(NULL)").first() == ("Alpha", None)
 
 
+def test_function_reads_addresses_like_the_join(spark):
+    blocks, locations = _dims(spark)
+    index = country_index(blocks, locations)
+    register_find_country(spark, index.table.select("ip_start", "ip_end", "country").distinct(), "findCountryOdd")
+    odd = list(LOOKUPS) + [
+        "10.0.0.5\n",
+        " 10.0.0.5",
+        "10.0.0.5 ",
+        "+10.0.0.5",
+        "10.0.0.5.1",
+        "0010.0.0.5",
+        "99999999999999999999.0.0.5",
+        "10..0.5",
+        "",
+    ]
+    joined = {r.ip_address: r.country for r in enrich_country(_facts(spark, odd), index).collect()}
+    _facts(spark, odd).createOrReplaceTempView("odd_addrs_for_test")
+    via_sql = {r[0]: r[1] for r in spark.sql("SELECT ip_address, findCountryOdd(ip_address) FROM odd_addrs_for_test").collect()}
+    assert via_sql == joined
+    assert via_sql["0010.0.0.5"] == "Alpha" and via_sql["10.0.0.5\n"] is None
+
+
 def test_overlapping_pairs_against_brute_force(spark):
     rng = random.Random(7)
     nets = set()
