@@ -261,42 +261,51 @@ def with_prefix(blocks: DataFrame) -> DataFrame:
 def coalesce_ranges(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Merge runs of touching ranges that share a ``country_id``.
 
-    A range opens a run unless a range of the same country ends one address
-    before it; that test is an equi-join on ``(country_id, address)``, keyed
-    by address so a country holding most ranges spreads over every task.
     Ranges are disjoint, so a run covers a gap-free interval that no other
     range starts inside: the run of any range is the one opened by the
-    greatest run start at or below it, whatever its country. That running
-    maximum is taken per address bucket (at most ``2**(32-bucket_bits)``
-    ranges each); a bucket with no run start of its own inherits the maximum
-    of the buckets before it, computed over one row per non-empty bucket,
-    at most ``2**bucket_bits`` rows. Runs are then summed with map-side
-    combining, so a long run is no hot key either.
+    greatest run start at or below it, whatever its country. A range opens
+    a run unless the range just before it in address order ends one address
+    earlier with the same country.
+
+    Ranges are windowed per address bucket of their start (at most
+    ``2**(32-bucket_bits)`` ranges each), which settles every range but a
+    bucket's first. The first ranges are settled on one row per non-empty
+    bucket, at most ``2**bucket_bits`` rows, against the last range of the
+    bucket before; the same rows carry the greatest run start into later
+    buckets. Runs are then summed with map-side combining. No task holds a
+    country or a run, however many ranges they have.
     """
     shift = 32 - bucket_bits
     r = ranges.select("ip_start", "ip_end", "country_id").withColumn("_bucket", F.shiftright("ip_start", shift))
-    ends = r.select(
-        (F.col("ip_end") + 1).alias("_next"),
-        F.col("country_id").alias("_prev_country"),
+    w = Window.partitionBy("_bucket").orderBy("ip_start")
+    touches = (F.lag("ip_end").over(w) + 1 == F.col("ip_start")) & F.col("country_id").eqNullSafe(
+        F.lag("country_id").over(w)
     )
-    continued = r.join(
-        ends,
-        (r["ip_start"] == ends["_next"]) & r["country_id"].eqNullSafe(ends["_prev_country"]),
-        "left_semi",
-    ).select("ip_start", F.lit(True).alias("_continues"))
-    marked = r.join(continued, "ip_start", "left").withColumn(
-        "_opens", F.when(F.col("_continues").isNull(), F.col("ip_start"))
+    is_first = F.row_number().over(w) == 1
+    marked = r.withColumn("_opens", F.when(~is_first & ~F.coalesce(touches, F.lit(False)), F.col("ip_start")))
+    marked = marked.withColumn("_local", F.max("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = marked.groupBy("_bucket").agg(
+        F.min("ip_start").alias("_first_start"),
+        F.min_by("country_id", "ip_start").alias("_first_id"),
+        F.max("ip_end").alias("_last_end"),
+        F.max_by("country_id", "ip_start").alias("_last_id"),
+        F.max("_opens").alias("_last_open"),
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy("ip_start").rowsBetween(Window.unboundedPreceding, 0)
-    local = marked.withColumn("_local", F.max("_opens").over(in_bucket))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        marked.groupBy("_bucket")
-        .agg(F.max("_opens").alias("_last"))
-        .withColumn("_carry", F.max("_last").over(before))
-        .select("_bucket", "_carry")
+    order = Window.orderBy("_bucket")
+    first_continues = (F.lag("_last_end").over(order) + 1 == F.col("_first_start")) & F.col("_first_id").eqNullSafe(
+        F.lag("_last_id").over(order)
+    )
+    buckets = per_bucket.withColumn(
+        "_first_open", F.when(~F.coalesce(first_continues, F.lit(False)), F.col("_first_start"))
+    )
+    buckets = buckets.withColumn(
+        "_carry",
+        F.max(F.greatest("_first_open", "_last_open")).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_bucket", "_first_open", "_carry")
+    # One row per non-empty bucket: bounded by 2**bucket_bits whatever the data.
+    runs = marked.join(F.broadcast(buckets), "_bucket").withColumn(
+        "_run", F.coalesce("_local", "_first_open", "_carry")
     )
-    runs = local.join(F.broadcast(carry), "_bucket").withColumn("_run", F.coalesce("_local", "_carry"))
     return runs.groupBy("_run").agg(
         F.min("ip_start").alias("ip_start"),
         F.max("ip_end").alias("ip_end"),
