@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.address import block_size, network_prefix, network_start, number_to_ip
 from shoptrail.functions.lines import price_text
 from shoptrail.operators.checks import broadcast_if_bounded
+from shoptrail.plans.workspace import shared_root
 
 DEFAULT_END = _dt.datetime(2018, 10, 27, 0, 0, 0, tzinfo=_dt.timezone(_dt.timedelta(hours=3)))
 
@@ -38,6 +39,8 @@ def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
     No task holds more than one sorted partition. The sorted frame is
     checkpointed so that both uses see the same partitions.
     """
+    # Checkpoints go to the session's shared folder (set up locally if missing).
+    shared_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("_part").orderBy(*order)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
