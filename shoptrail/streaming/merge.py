@@ -10,8 +10,9 @@ nothing, and untouched days are never rewritten.
 The merged rows of batch ``b`` are stored in ``<table>-merge-b<b>`` before
 any partition is replaced, and the folder is removed once they are in. A
 merge cut off while replacing partitions is finished from that folder when
-the batch is replayed. Resetting the stream's checkpoint after such a stop
-requires removing a leftover folder first, since batch ids start again.
+the batch is replayed; that folder, made by the interrupted run, is left in
+place. Resetting the stream's checkpoint after such a stop requires
+removing it first, since batch ids start again.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def merge_totals(
     # stopped while replacing partitions is finished from that folder when
     # the batch is replayed, without reading the half-replaced table.
     staging = f"{table.rstrip('/')}-merge-b{batch_id:09d}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
+    made_here = not path_exists(spark, f"{staging}/_SUCCESS")
+    if made_here:
         batch = batch.persist()
         try:
             merged = _merged(spark, table, batch, batch_id, keys, measures, day_col, schema)
@@ -67,7 +69,9 @@ def merge_totals(
         .partitionBy(day_col)
         .parquet(table)
     )
-    _remove(spark, staging)
+    # A folder left by an interrupted earlier run is kept for inspection.
+    if made_here:
+        _remove(spark, staging)
 
 
 def _merged(

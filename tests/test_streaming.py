@@ -143,7 +143,11 @@ def test_merge_cut_off_while_replacing_days_is_finished_on_replay(spark, tmp_dir
     merge_totals(spark, table, b1, 1, ["dt", "category"], ["c"])
     got = sorted(tuple(r) for r in read_totals(spark, table, schema).collect())
     assert got == [("2018-10-19", "TV", 2), ("2018-10-20", "TV", 6), ("2018-10-21", "IRON", 1)]
-    assert not os.path.exists(f"{table}-merge-b{1:09d}")
+    # The folder of the interrupted run stays; a merge of its own leaves none.
+    assert os.path.exists(f"{table}-merge-b{1:09d}")
+    b2 = spark.createDataFrame([("2018-10-21", "IRON", 2)], schema)
+    merge_totals(spark, table, b2, 2, ["dt", "category"], ["c"])
+    assert not os.path.exists(f"{table}-merge-b{2:09d}")
 
 
 def test_incremental_counts_equal_counting_at_once(spark, tmp_dir):
