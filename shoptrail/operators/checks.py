@@ -65,11 +65,21 @@ def measure(df: DataFrame) -> tuple[int, int]:
 DEFAULT_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 
 
+_sizes: dict[tuple, int] = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast join for ``df`` only when its measured size is small.
 
     Beyond the bound the frame is returned unhinted and Spark plans a
-    shuffle join, which scales with the data instead of failing.
+    shuffle join, which scales with the data instead of failing. The size
+    of a frame over stored files is measured once per session.
     """
-    _, size = measure(df)
+    key = plan_key(df)
+    reads_files = key is not None and bool(key[1])
+    size = _sizes.get(key) if reads_files else None
+    if size is None:
+        _, size = measure(df)
+        if reads_files:
+            _sizes[key] = size
     return F.broadcast(df) if size <= max_bytes else df

@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.address import ip_to_number, parse_network, shift_left, shift_right
-from shoptrail.operators.checks import DEFAULT_MAX_BROADCAST_BYTES, DataCheckError, plan_key, require_unique
+from shoptrail.operators.checks import (
+    DEFAULT_MAX_BROADCAST_BYTES,
+    DataCheckError,
+    broadcast_if_bounded,
+    plan_key,
+    require_unique,
+)
 
 DEFAULT_BUCKET_BITS = 16
 
@@ -62,7 +68,7 @@ def country_ranges(
     if check_ids:
         require_unique(locations, ["country_id"], "locations.country_id")
     dim = locations.select("country_id", "country", *keep)
-    return ranges.join(F.broadcast(dim), "country_id", "left")
+    return ranges.join(broadcast_if_bounded(dim), "country_id", "left")
 
 
 def bucketed(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:

@@ -15,7 +15,7 @@ from shoptrail.functions.address import block_size
 from shoptrail.functions.lines import UNKNOWN_DAY, event_day, line_field
 from shoptrail.functions.times import written_instant
 from shoptrail.operators import quality
-from shoptrail.operators.checks import require_unique
+from shoptrail.operators.checks import broadcast_if_bounded, require_unique
 from shoptrail.operators.geo import country_index, enrich_country
 from shoptrail.operators.ranges import (
     RangeIndex,
@@ -66,7 +66,9 @@ class Tables:
             "is_satellite_provider",
         )
         blocks = parsed_networks(src, ["country_id", "located_id", "is_anonymous_proxy", "is_satellite_provider"])
-        labelled = blocks.join(F.broadcast(reg), "country_id", "left").join(F.broadcast(loc), "located_id", "left")
+        labelled = blocks.join(broadcast_if_bounded(reg), "country_id", "left").join(
+            broadcast_if_bounded(loc), "located_id", "left"
+        )
         labelled = labelled.withColumn("has_location", F.coalesce("has_location", F.lit(False)))
         payload = [
             "network",
