@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, mixing, near_dedup, packing, sharding, toxicity, url_filters
+from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, sharding, surrogates, toxicity, url_filters
 from shoptrail.llm.common import id_remainder, text_bytes
 from shoptrail.sources.store import read_table
 
@@ -28,6 +28,15 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return url_filters.judge_urls(pages, url_filters.rule_frame(spark, URL_RULES)).drop("url")
 
 
+def private_data_replaced(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with personal data and secrets replaced by surrogates.
+
+    A production run passes a key of its own from a secret store.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key="corpus surrogates")
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of each document, learned from three quarters of the labels.
 
@@ -71,3 +80,18 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = near_dedup.near_duplicate_groups(read_table(spark, tables, "documents"), words=3, reach=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    return neighbours.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """log10 probability of each document under a word-count and an attention model.
+
+    ``held_out`` marks documents that neither model has seen.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 7) == 2
+    return lm_scoring.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
