@@ -37,6 +37,11 @@ def wait(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Id of the stream that owns a checkpoint, the same after every restart."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
 # Landing -----------------------------------------------------------------------
 
 
@@ -51,16 +56,16 @@ def ingest(
 
     There is no watermark: a line 40 days late still lands in its own day,
     and lines without a readable day go to ``dt=unknown``. Each micro-batch
-    is written by ``write_sized`` under file names that carry the batch id,
-    so a batch replayed after a failure finds its files committed and adds
-    no line twice.
+    is written by ``write_sized`` under file names that carry the ids of the
+    stream and the batch, so a batch replayed after a failure finishes its
+    first attempt, and a stream with a new checkpoint adds files of its own.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Sizing and writing both read the batch; keep it rather than re-read the source.
         tagged = tag_event_day(batch.select("value")).persist()
         try:
-            write_sized(tagged, path, target_bytes, f"b{batch_id:09d}")
+            write_sized(tagged, path, target_bytes, f"{stream_id(batch.sparkSession, checkpoint)}-b{batch_id:09d}")
         finally:
             tagged.unpersist()
 
@@ -220,7 +225,7 @@ def incremental_category_counts(lines: DataFrame, table: str, checkpoint: str, a
         counts = _event_day(batch).select("dt", line_field("value", 4).alias("category")).groupBy("dt", "category").agg(
             F.count(F.lit(1)).alias("c")
         )
-        merge_totals(batch.sparkSession, table, counts, batch_id, ["dt", "category"], ["c"])
+        merge_totals(batch.sparkSession, table, counts, batch_id, ["dt", "category"], ["c"], stream=stream_id(batch.sparkSession, checkpoint))
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -234,7 +239,7 @@ def backfill_daily_totals(lines: DataFrame, table: str, checkpoint: str, availab
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = _event_day(batch).select("dt", parse_price(line_field("value", 2)).alias("price"))
         totals = days.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total_sum"))
-        merge_totals(batch.sparkSession, table, totals, batch_id, ["dt"], ["lines", "total_sum"])
+        merge_totals(batch.sparkSession, table, totals, batch_id, ["dt"], ["lines", "total_sum"], stream=stream_id(batch.sparkSession, checkpoint))
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

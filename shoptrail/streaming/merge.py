@@ -11,8 +11,9 @@ The merged rows of batch ``b`` are stored in ``<table>-merge-b<b>`` before
 any partition is replaced, and the folder is removed once they are in. A
 merge cut off while replacing partitions is finished from that folder when
 the batch is replayed; that folder, made by the interrupted run, is left in
-place. Resetting the stream's checkpoint after such a stop requires
-removing it first, since batch ids start again.
+place. Rows and folders also carry the stream's id, since a stream with a new
+checkpoint counts its batches from 0 again. One stream at a time may merge
+into a table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,9 +39,12 @@ def merge_totals(
     keys: Sequence[str],
     measures: Sequence[str],
     day_col: str = "dt",
+    stream: str = "",
 ) -> None:
     """Add ``batch`` (already aggregated by ``keys``) into the table at ``table``.
 
+    ``stream`` tells streams apart whose batch ids may be the same.
+
     ``keys`` must include ``day_col``, the partition column.
     """
     if day_col not in keys:
@@ -50,12 +54,12 @@ def merge_totals(
     # are first stored whole in a folder named for the batch. A merge that
     # stopped while replacing partitions is finished from that folder when
     # the batch is replayed, without reading the half-replaced table.
-    staging = f"{table.rstrip('/')}-merge-b{batch_id:09d}"
+    staging = f"{table.rstrip('/')}-merge-{stream}b{batch_id:09d}"
     made_here = not path_exists(spark, f"{staging}/_SUCCESS")
     if made_here:
         batch = batch.persist()
         try:
-            merged = _merged(spark, table, batch, batch_id, keys, measures, day_col, schema)
+            merged = _merged(spark, table, batch, batch_id, keys, measures, day_col, schema, stream)
             if merged is None:
                 return
             merged.repartition(day_col).write.mode("overwrite").parquet(staging)
@@ -83,6 +87,7 @@ def _merged(
     measures: Sequence[str],
     day_col: str,
     schema: StructType,
+    stream: str = "",
 ) -> DataFrame | None:
     """Stored totals of the batch's days plus the batch; None for an empty batch."""
     # The days of one batch are few; they select the partitions to read.
@@ -93,13 +98,13 @@ def _merged(
     if path_exists(spark, table):
         stored = spark.read.schema(schema).parquet(table).where(F.col(day_col).isin(days))
         # Days that already absorbed this batch (or a later one) are skipped.
-        done = stored.where(F.col("applied_batch") >= batch_id).select(day_col).distinct()
+        done = stored.where((F.col("applied_batch") >= batch_id) & (F.col("applied_stream") == stream)).select(day_col).distinct()
         rows = stored.select(*keys, *measures).unionByName(incoming).join(done, day_col, "left_anti")
     else:
         rows = incoming
     # Sums keep the batch's types, so every merge writes the same schema.
     totals = [F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]
-    merged = rows.groupBy(*keys).agg(*totals).withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    merged = rows.groupBy(*keys).agg(*totals).withColumn("applied_batch", F.lit(batch_id).cast("bigint")).withColumn("applied_stream", F.lit(stream))
     return merged.select(*schema.fieldNames())
 
 
@@ -111,9 +116,9 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 
 def stored_schema(batch: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> StructType:
-    """Schema of the stored table: keys and measures as in ``batch``, plus ``applied_batch``."""
+    """Schema of the stored table: keys and measures as in ``batch``, plus the last batch and its stream."""
     fields = [batch.schema[c] for c in (*keys, *measures)]
-    return StructType([*fields, StructField("applied_batch", LongType())])
+    return StructType([*fields, StructField("applied_batch", LongType()), StructField("applied_stream", StringType())])
 
 
 def read_totals(spark: SparkSession, table: str, ddl: str) -> DataFrame:

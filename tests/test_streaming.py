@@ -6,11 +6,13 @@ The stream lines below are made up for the test, some damaged on purpose.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from shoptrail.operators.geo import country_index
+from shoptrail.sources import landing
 from shoptrail.sources.landing import compact_days, day_file_stats, read_landed, write_sized
 from shoptrail.streaming import jobs
 from shoptrail.streaming.merge import merge_totals, read_totals
@@ -156,3 +158,39 @@ def test_incremental_counts_equal_counting_at_once(spark, tmp_dir):
     got = sorted((tuple(r) for r in read_totals(spark, table, "dt string, category string, c bigint").collect()), key=str)
     assert sum(r[2] for r in got) == len(LINES)
     assert ("2018-10-19", "TV", 2) in got and ("unknown", None, 2) in got
+
+
+def _many_lines(spark, first, count=4000):
+    return spark.range(first, first + count).select(F.format_string("line %05d", "id").alias("value"), F.lit("2018-10-01").alias("dt"))
+
+
+def _stored(spark, path):
+    return sorted(r["value"] for r in read_landed(spark, path).collect())
+
+
+def test_interrupted_commit_is_finished_with_other_partitioning(spark, tmp_dir, monkeypatch):
+    lines, out = _many_lines(spark, 0), f"{tmp_dir}/landed"
+    moved = landing._commit
+    monkeypatch.setattr(landing, "_commit", lambda *a: 0)
+    write_sized(lines.repartition(3), out, 5000, "b1")
+    monkeypatch.setattr(landing, "_commit", moved)
+    chunks = sorted(glob.glob(f"{out}/_staging-b1/*/dt=*/chunk=*/part-*"))
+    os.makedirs(f"{out}/dt=2018-10-01")
+    for chunk in chunks[:4]:  # the stop came after four files
+        os.rename(chunk, f"{out}/dt=2018-10-01/b1-{chunk.split('chunk=')[1].split('/')[0]}.txt")
+    assert write_sized(lines.repartition(7), out, 5000, "b1") == len(chunks) - 4 > 0
+    assert write_sized(lines.repartition(2), out, 5000, "b1") == 0
+    assert _stored(spark, out) == [f"line {i:05d}" for i in range(4000)]
+
+
+def test_two_writes_into_one_folder_keep_all_lines(spark, tmp_dir):
+    write_sized(_many_lines(spark, 0, 50), f"{tmp_dir}/landed")
+    write_sized(_many_lines(spark, 50, 50), f"{tmp_dir}/landed")
+    assert _stored(spark, f"{tmp_dir}/landed") == [f"line {i:05d}" for i in range(100)]
+
+
+def test_second_stream_adds_to_stored_totals(spark, tmp_dir):
+    batch = spark.createDataFrame([("2018-10-01", "A", 2)], "dt string, category string, c bigint")
+    for stream in ("one", "two", "two"):
+        merge_totals(spark, f"{tmp_dir}/totals", batch, 0, ["dt", "category"], ["c"], stream=stream)
+    assert read_totals(spark, f"{tmp_dir}/totals", "dt string, category string, c bigint").first()["c"] == 4
