@@ -27,6 +27,7 @@ DECAY = 0.6  # weight of each gap
 LONGEST = 40  # longer words are read in overlapping pieces
 MOST_WORDS = 300_000
 DOCS_AT_ONCE = 256
+WORDS_AT_ONCE = 8192
 TOP = 3  # words that speak for a text
 SPACES = b" \t\n\v\f\r"
 
@@ -76,22 +77,29 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def decisions(words: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
     """Decision value of each word under folded weights."""
-    who, code, weight = subsequences(words)
-    return np.bincount(who, weight * weights[code], minlength=len(words)) + bias
+    out = np.full(len(words), bias, float)
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        part = words[at : at + WORDS_AT_ONCE]
+        who, code, weight = subsequences(part)
+        out[at : at + len(part)] += np.bincount(who, weight * weights[code], minlength=len(part))
+    return out
 
 
 def similarities(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Kernel values of words against landmarks."""
-    table = np.zeros((1 << 18, len(landmarks)), np.float32)
     who, code, weight = subsequences(landmarks)
-    np.add.at(table, (code, who), weight)
+    used, row = np.unique(code, return_inverse=True)
+    table = np.zeros((len(used) + 1, len(landmarks)), np.float32)  # the last row is for all other codes
+    np.add.at(table, (row, who), weight)
+    place = np.full(1 << 18, len(used))
+    place[used] = np.arange(len(used))
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    for at in range(0, len(words), 1024):
-        who, code, weight = subsequences(words[at : at + 1024])
+    for at in range(0, len(words), 256):
+        who, code, weight = subsequences(words[at : at + 256])
         order = np.argsort(who, kind="stable")
         filled, first = np.unique(who[order], return_index=True)
         if len(filled):
-            out[at + filled] = np.add.reduceat(table[code[order]] * weight[order, None], first, axis=0)
+            out[at + filled] = np.add.reduceat(table[place[code[order]]] * weight[order, None], first, axis=0)
     return out
 
 
@@ -200,7 +208,7 @@ def train(texts: list[bytes], toxic: list[bool], landmarks: int = 256, turns: in
     return model
 
 
-def train_on(labelled: DataFrame, most_texts: int = 3000, text: str = "text", label: str = "toxic", doc_id: str = "doc_id") -> ToxicityModel:
+def train_on(labelled: DataFrame, most_texts: int = 2000, text: str = "text", label: str = "toxic", doc_id: str = "doc_id") -> ToxicityModel:
     """Train on a sample of at most ``most_texts`` labelled rows, half of them of each label.
 
     The sample follows a hash of the id; rows without a label are left out.
