@@ -47,15 +47,17 @@ def parse_price(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
 def price_text(c: Column | str) -> Column:
     """Float price as the decimal text the producer writes, e.g. ``22940.0``.
 
-    Java prints large and tiny floats with an exponent; those are rewritten
-    as plain decimals with at least one digit after the point.
+    Java prints large and tiny floats with an exponent; in those the point is
+    moved, so the digits stay the shortest that read back as the same float.
     """
-    p = as_col(c)
-    text = p.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(p.cast("decimal(38,12)").cast("string"), r"0+\z", ""), r"\.\z", ".0"
-    )
-    return F.when(text.contains("E"), plain).otherwise(text)
+    text = as_col(c).cast("string")
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.concat(F.regexp_extract(text, r"([0-9])\.", 1), F.regexp_extract(text, r"\.([0-9]*[1-9])?0*E", 1))
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
+    large = F.concat(F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def event_day(c: Column | str) -> Column:

@@ -15,13 +15,25 @@ class DataCheckError(ValueError):
 _passed: set[tuple] = set()
 
 
+def _file_states(df: DataFrame) -> tuple:
+    """Path, length and modification time of every file that ``df`` reads."""
+    sc = df.sparkSession.sparkContext
+    states = []
+    for uri in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(uri))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        states.append((uri, status.getLen(), status.getModificationTime()))
+    return tuple(states)
+
+
 def plan_key(df: DataFrame, *extra) -> tuple | None:
     """A key identifying what ``df`` computes, for remembering checks it passed.
 
-    Two frames with the same key read the same files through the same plan.
+    Two frames with the same key read the same files, unchanged since,
+    through the same plan.
     """
     try:
-        return (df.semanticHash(), tuple(sorted(df.inputFiles())), *extra)
+        return (df.semanticHash(), _file_states(df), *extra)
     except Exception:
         return None
 

@@ -35,6 +35,24 @@ DEFAULT_BUCKET_BITS = 16
 
 _check_memo: dict[tuple, tuple[int, int, int]] = {}
 
+# The cached dimension of each plan and the state of the files it was read from.
+_cached: dict[tuple, tuple[tuple, DataFrame]] = {}
+
+
+def _share(table: DataFrame, key: tuple | None) -> DataFrame:
+    """Cache ``table`` for all jobs of the session that use the same plan.
+
+    Spark finds a cached table by plan and path alone, so one whose files
+    have changed since is released first. ``key`` is the source's ``plan_key``.
+    """
+    if key is not None:
+        plan = (table.sparkSession.sparkContext.applicationId, key[0], *key[2:])
+        files, old = _cached.get(plan, (key[1], table))
+        if files != key[1]:
+            old.unpersist()
+        _cached[plan] = (key[1], table)
+    return table.cache()
+
 
 def block_ranges(
     blocks: DataFrame,
@@ -80,7 +98,7 @@ def bucketed(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataF
     )
 
 
-def _check(table: DataFrame) -> tuple[int, int, int]:
+def _check(table: DataFrame, key: tuple | None) -> tuple[int, int, int]:
     """Rows, overlapping neighbours and estimated bytes of a bucketed table.
 
     Within a bucket, ranges sorted by start overlap somewhere exactly when
@@ -89,7 +107,6 @@ def _check(table: DataFrame) -> tuple[int, int, int]:
     ``2**(32-bucket_bits)`` disjoint ranges, so no window partition grows
     with the data.
     """
-    key = plan_key(table)
     if key is not None and key in _check_memo:
         return _check_memo[key]
     w = Window.partitionBy("bucket").orderBy("ip_start", "ip_end")
@@ -149,11 +166,10 @@ def build_range_index(
     """
     if not 1 <= bucket_bits <= 31:
         raise ValueError("bucket_bits must be between 1 and 31")
-    table = bucketed(ranges.select("ip_start", "ip_end", *payload), bucket_bits)
-    # Jobs of one session share the dimension: the cache is matched by plan,
-    # so a second job over the same files reads it instead of re-parsing.
-    table = table.cache()
-    rows, overlaps, size = _check(table)
+    # Of the source, as a cached table no longer tells which files it was read from.
+    key = plan_key(ranges, tuple(payload), bucket_bits)
+    table = _share(bucketed(ranges.select("ip_start", "ip_end", *payload), bucket_bits), key)
+    rows, overlaps, size = _check(table, key)
     if overlaps:
         raise DataCheckError(f"{overlaps} address ranges overlap their neighbour; an address would match two blocks")
     return RangeIndex(table, bucket_bits, rows, size, size <= max_broadcast_bytes, tuple(payload))

@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.address import block_size
 from shoptrail.functions.lines import UNKNOWN_DAY, event_day, line_field
 from shoptrail.functions.times import written_instant
 from shoptrail.operators import quality
-from shoptrail.operators.checks import broadcast_if_bounded, require_unique
+from shoptrail.operators.checks import broadcast_if_bounded
 from shoptrail.operators.geo import country_index, enrich_country
 from shoptrail.operators.ranges import (
     RangeIndex,
@@ -388,4 +387,23 @@ def sample_purchases_job(spark: SparkSession, base: str, n: int = 1_000_000, see
     return sample_purchases(spark, t.products, t.blocks, n=n, seed=seed)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["require_unique", "block_size"]
+# Buyers and demand -----------------------------------------------------------------
+
+
+def daily_new_addresses(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.daily_new_addresses(t.purchases, t.country_index())
+
+
+def weekly_buyer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return reports.weekly_buyer_retention(Tables(spark, base).purchases)
+
+
+def category_price_bands(spark: SparkSession, base: str, width: int = 10_000) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.category_price_bands(t.purchases, t.products, width)
+
+
+def products_bought_together(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.products_bought_together(t.purchases, t.products, n)

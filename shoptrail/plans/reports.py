@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.address import block_size, ip_to_number
-from shoptrail.functions.lines import event_day
+from shoptrail.functions.lines import UNKNOWN_DAY, event_day
 from shoptrail.functions.times import offset_minutes, written_hour, written_instant
 from shoptrail.operators.checks import DataCheckError, broadcast_if_bounded
 from shoptrail.operators.geo import with_known_country
@@ -384,3 +384,73 @@ def approx_top_products(purchases: DataFrame, support: float = 0.01) -> DataFram
     counts = purchases.groupBy("product_name").agg(_count("est"))
     total = purchases.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("est") >= total * support).select("product_name", "est")
+
+
+# Buyers and demand -----------------------------------------------------------
+
+
+def _buyer_days(purchases: DataFrame) -> DataFrame:
+    """Address number and event day of every purchase that has both."""
+    read = purchases.select(ip_to_number("ip_address").alias("buyer"), event_day("purchase_dt").alias("event_day"))
+    return read.where(F.col("buyer").isNotNull() & (F.col("event_day") != UNKNOWN_DAY))
+
+
+def daily_new_addresses(purchases: DataFrame, index: RangeIndex) -> DataFrame:
+    """Buyer addresses by the event day they are first seen on and their country.
+
+    Only one row per address is looked up in the blocks.
+    """
+    first = _buyer_days(purchases).groupBy("buyer").agg(F.min("event_day").alias("event_day"))
+    known = lookup_number(first, index.where(F.col("country").isNotNull()), "buyer", "inner")
+    return known.groupBy("event_day", "country").agg(_count("new_addresses"))
+
+
+def weekly_buyer_retention(purchases: DataFrame) -> DataFrame:
+    """Of the buyers first seen in a week, how many buy in that and each later week.
+
+    A buyer shrinks to the set of its weeks within each task, so an address
+    with very many purchases is no burden to the one that merges its sets.
+    """
+    week = F.trunc(F.col("event_day").cast("date"), "week")
+    buyers = _buyer_days(purchases).groupBy("buyer").agg(F.collect_set(week).alias("weeks"))
+    active = buyers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    return active.groupBy("cohort_week", later).agg(_count("buyers"))
+
+
+def category_price_bands(purchases: DataFrame, products: DataFrame, width: int = 10_000) -> DataFrame:
+    """Catalogue products, their purchases and spend per category and list-price band.
+
+    A product listed at several prices has the lowest. Bands without any
+    purchase stay, with NULL spend.
+    """
+    keys = ["category", "product_name"]
+    band = (F.floor(F.col("list_price") / width) * width).cast("bigint").alias("band_from")
+    listed = products.groupBy(*keys).agg(F.min("price").alias("list_price")).select(*keys, band)
+    sold = purchases.groupBy(*keys).agg(_count("sold"), spend().alias("spent"))
+    return (
+        listed.join(sold, keys, "left")
+        .groupBy("category", "band_from")
+        .agg(
+            _count("products"),
+            F.coalesce(F.sum("sold"), F.lit(0)).alias("purchases"),
+            F.sum("spent").alias("total_sum"),
+        )
+    )
+
+
+def products_bought_together(purchases: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """For each catalogue product, the ``n`` others that most of its buyers also bought.
+
+    A buyer's purchases shrink to a set of catalogue products before any pair
+    is formed, and pairs are counted within tasks, so the shuffle holds at most
+    one row per pair of products and task.
+    """
+    names = products.select("product_name").distinct()
+    bought = purchases.select(ip_to_number("ip_address").alias("buyer"), "product_name").where(F.col("buyer").isNotNull())
+    baskets = bought.join(broadcast_if_bounded(names), "product_name").groupBy("buyer").agg(F.collect_set("product_name").alias("basket"))
+    one = baskets.select("basket", F.explode("basket").alias("product_name"))
+    pairs = one.select("product_name", F.explode(F.filter("basket", lambda other: other > F.col("product_name"))).alias("related_name"))
+    counted = pairs.groupBy("product_name", "related_name").agg(_count("buyers"))
+    turned = counted.select(F.col("related_name").alias("product_name"), F.col("product_name").alias("related_name"), "buyers")
+    return top_n_per_group(counted.union(turned), ["product_name"], "buyers", ["related_name"], n)

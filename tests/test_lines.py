@@ -6,11 +6,13 @@ Lines here are made up for the test; the bad ones are damaged on purpose.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoptrail.functions.lines import price_text
 from shoptrail.operators import quality
 from shoptrail.sources.lines import parse_purchases, to_purchase_lines
 
@@ -92,3 +94,11 @@ def test_failed_rule_names(spark):
 
 def test_window_ends_are_included():
     assert quality.DEFAULT_WINDOW == (dt.datetime(2018, 8, 31), dt.datetime(2018, 10, 28))
+
+
+def test_price_text_reads_back_and_has_no_exponent(spark):
+    prices = [0.0005, 1e11, -2.5e-10, 1e-45, 3.4028235e38, 12345678.0, 1.5e7, 22940.0, 0.0, -1.0]
+    df = spark.createDataFrame([(p,) for p in prices], "p float").select("p", price_text("p").alias("text"), price_text("p").cast("float").alias("back"))
+    rows = df.collect()
+    assert all(r.p == r.back and re.fullmatch(r"-?[0-9]+\.[0-9]+", r.text) for r in rows)
+    assert [rows[0].text, rows[5].text, rows[6].text, rows[7].text] == ["0.0005", "12345678.0", "15000000.0", "22940.0"]

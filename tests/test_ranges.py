@@ -274,3 +274,20 @@ def test_index_is_broadcast_only_under_its_bound(spark):
 
     assert hinted(small) and not hinted(tiny)
     assert {r.ip_address: r.country for r in lookup(facts, tiny).collect()} == LOOKUPS
+
+
+def test_replaced_blocks_are_read_again(spark, tmp_dir):
+    _, locations = _dims(spark)
+    ids = [r.country_id for r in locations.where("country_name <> ''").orderBy("country_id").limit(2).collect()]
+    path, facts = f"{tmp_dir}/blocks.parquet", spark.createDataFrame([("10.0.0.1",)], "ip_address string")
+
+    def country_after(networks):
+        rows = [(n, i, i, None, 0, 0) for n, i in networks]
+        kinds = "network string, geoname_id bigint, registered_country_geoname_id bigint, represented_country_geoname_id bigint, is_anonymous_proxy int, is_satellite_provider int"
+        spark.createDataFrame(rows, kinds).coalesce(1).write.mode("overwrite").parquet(path)
+        return enrich_country(facts, country_index(spark.read.parquet(path), locations)).first().country
+
+    first = country_after([("10.0.0.0/24", ids[0])])
+    assert first is not None and country_after([("10.0.0.0/24", ids[1])]) not in (None, first)
+    with pytest.raises(DataCheckError):
+        country_after([("10.0.0.0/24", ids[0]), ("10.0.0.0/16", ids[1])])

@@ -8,12 +8,17 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from shoptrail.operators.geo import country_index
+from shoptrail.plans.daily import RunPaths, daily_run
+from shoptrail.plans.publish import compute_reports
 from shoptrail.sources import landing
 from shoptrail.sources.landing import compact_days, day_file_stats, read_landed, write_sized
+from shoptrail.sources.lines import parse_purchases
+from shoptrail.sources.tables import CatalogTarget
 from shoptrail.streaming import jobs
 from shoptrail.streaming.merge import merge_totals, read_totals
 from shoptrail.streaming.source import read_line_stream
@@ -194,3 +199,22 @@ def test_second_stream_adds_to_stored_totals(spark, tmp_dir):
     for stream in ("one", "two", "two"):
         merge_totals(spark, f"{tmp_dir}/totals", batch, 0, ["dt", "category"], ["c"], stream=stream)
     assert read_totals(spark, f"{tmp_dir}/totals", "dt string, category string, c bigint").first()["c"] == 4
+
+
+def test_daily_run_repeats_on_one_database(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "spool")
+    paths = RunPaths(root, *(os.path.join(tmp_dir, name) for name in ("landing", "checkpoint", "warehouse")))
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    target = CatalogTarget(f"{db}_export", os.path.join(tmp_dir, "export"))
+    blocks, locations = _dims(spark)
+    for wave, (upto, mode) in enumerate([(5, "append"), (len(LINES), "overwrite")]):
+        _spool(spark, root, wave, LINES[:5] if wave == 0 else LINES[5:])
+        stored = daily_run(spark, read_line_stream(spark, root, 1), blocks, locations, paths, db, target, export_mode=mode)
+        parsed = parse_purchases(spark.createDataFrame([(v,) for v in LINES[:upto]], "value string"))
+        want = compute_reports(parsed, blocks, locations)
+        for name, report in want.items():
+            rows = sorted((tuple(map(str, r)) for r in report.withColumn(report.columns[-1], F.col(report.columns[-1]).cast("double")).collect()))
+            saved = spark.table(f"{db}.{name}")
+            assert sorted(tuple(map(str, r)) for r in saved.withColumn(saved.columns[-1], F.col(saved.columns[-1]).cast("double")).collect()) == rows
+            assert spark.table(f"{db}_export.{name}").count() == len(rows)
+        assert stored.count() == want["ex6"].count()
