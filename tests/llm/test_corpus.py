@@ -235,6 +235,18 @@ def test_language_model_scores(docs):
     assert lm_scoring.score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_network_learns_from_every_training_text(spark, monkeypatch):
+    texts = [made_up(i, 40) for i in range(1700)]
+    seen = []
+    counted = lm_scoring.class_pairs
+    monkeypatch.setattr(lm_scoring, "class_pairs", lambda *a: seen.append(counted(*a)) or seen[-1])
+    monkeypatch.setattr(lm_scoring, "GROUP_STEPS", 8)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encode = lm_scoring.encoder(lm_scoring.tokenizer_file())
+    lm_scoring.score_texts(frame.limit(1), frame)
+    assert seen[0].sum() == sum(map(len, lm_scoring.subwords_of([t.split() for t in texts], encode)))
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, docs, tmp_dir):
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(i, 0) for i in range(10)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
