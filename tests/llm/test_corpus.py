@@ -247,6 +247,15 @@ def test_network_learns_from_every_training_text(spark, monkeypatch):
     assert seen[0].sum() == sum(map(len, lm_scoring.subwords_of([t.split() for t in texts], encode)))
 
 
+def test_rare_words_have_their_share_of_the_corpus(docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "GROUP_STEPS", 8)
+    whole = sorted((r["doc_id"], r["n_known"], r["score"]) for r in lm_scoring.score_texts(docs, docs).collect())
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 5)
+    joined = sorted((r["doc_id"], r["n_known"], r["score"]) for r in lm_scoring.score_texts(docs, docs).collect())
+    assert [r[:2] for r in joined] == [r[:2] for r in whole]
+    assert [r[2] for r in joined] == pytest.approx([r[2] for r in whole], rel=1e-3)
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, docs, tmp_dir):
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(i, 0) for i in range(10)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
