@@ -4,8 +4,8 @@ Every detected value gets a made-up value of its kind: an address stays a valid
 address, a card number keeps its issuer digit and a right check digit, a name
 keeps gender and script. The surrogate follows from a secret key and the value
 alone, so a person mentioned in many texts stays one person. A table of all
-distinct values is checked for collisions: no two share a surrogate, and none
-gets a value that occurs in the corpus.
+distinct values, names word by word, is checked for collisions: no two share a
+surrogate, and none gets a value that occurs in the corpus.
 """
 
 from __future__ import annotations
@@ -68,27 +68,22 @@ def _noise(key: str, draw: Column, value: Column) -> Column:
     return F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(part), draw.cast("string"), value), 256) for part in ("1", "2")])
 
 
-def _renamed(value: Column, key: str, draw: Column) -> Column:
-    """The title with other names of its gender, each word in its own script.
+def _renamed(word: Column, female: Column, noise: Column, draw: Column) -> Column:
+    """Another name of the same gender and script, a syllable longer with each draw."""
 
-    Each word is renamed by itself, so a surname stays the same with and without a first name.
-    """
-    female = value.rlike(rf"^(?:{FEMALE})\b")
-
-    def word(w: Column, i: Column) -> Column:
-        noise = _noise(key, draw, w)
-        made = {
-            side: F.concat(*[F.element_at(F.array(*[F.lit(p) for p in side[1]]), _number(noise, k) % len(side[1]) + 1) for k in range(4)], F.lit(ending))
-            for side, ending in ENDINGS.items()
-        }
-        by_gender = [F.when(female, made["f", parts]).otherwise(made["m", parts]) for parts in (LATIN, CYRILLIC)]
-        return F.when(i == 0, w).otherwise(F.initcap(F.when(w.rlike(r"\p{IsCyrillic}"), by_gender[1]).otherwise(by_gender[0])))
+    def made(parts: tuple[str, ...]) -> Column:
+        pick = F.transform(F.sequence(F.lit(0), draw + 3), lambda k: F.element_at(F.array(*[F.lit(p) for p in parts]), _number(noise, k) % len(parts) + 1))
+        return F.concat(F.array_join(pick, ""), F.when(female, ENDINGS["f", parts]).otherwise(ENDINGS["m", parts]))
 
-    return F.array_join(F.transform(F.split(value, " "), word), " ")
+    return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), made(CYRILLIC)).otherwise(made(LATIN)))
 
 
 def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
-    """Made-up value for a detected one; another ``draw`` gives another."""
+    """Made-up value for a detected one; another ``draw`` gives another.
+
+    Names come as single words of the kinds ``woman`` and ``man``. Phone numbers
+    grow after ten draws, as short ones can run out.
+    """
     noise = _noise(key, draw, value)
     last_dot = F.length(value) - F.length(F.substring_index(value, ".", -1))
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
@@ -97,11 +92,11 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     return (
         F.when(kind == "email", F.concat(_redrawn(F.substr(value, F.lit(1), last_dot), noise), F.substring_index(value, ".", -1)))
         .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "phone", F.concat(code, _redrawn(F.substr(value, F.length(code) + 1), noise)))
+        .when(kind == "phone", F.concat(code, _redrawn(F.concat(F.substr(value, F.length(code) + 1), F.repeat(F.lit("0"), F.greatest(draw - 10, F.lit(0)))), noise)))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "key", F.concat(F.substring(value, 1, 4), _redrawn(F.substr(value, F.lit(5)), noise)))
         .when(kind == "secret", _redrawn(value, noise, 6))
-        .otherwise(_renamed(value, key, draw))
+        .otherwise(_renamed(value, kind == "woman", noise, draw))
     )
 
 
@@ -121,8 +116,22 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """One row per distinct ``kind`` and ``value`` with its ``surrogate``, free of collisions.
 
     Values whose surrogate is taken, by a smaller value or by the corpus itself,
-    draw again until none is left.
+    draw again until none is left. Each word of a name has a surrogate of its own,
+    so a surname stays the same with and without a first name.
     """
+    values, is_name = checkpointed(values.distinct()), F.col("kind") == "name"
+    gender = F.when(F.col("value").rlike(rf"^(?:{FEMALE})\b"), "woman").otherwise("man")
+    words = values.where(is_name).select(F.col("value").alias("name"), gender.alias("kind"), F.posexplode(F.split("value", " ")).alias("at", "value"))
+    single = values.where(~is_name).select("kind", "value").unionByName(words.where("at > 0").select("kind", "value"))
+    drawn = _drawn_apart(single, key)
+    renamed = words.join(drawn, ["kind", "value"], "left").withColumn("part", F.when(F.col("at") == 0, F.col("value")).otherwise(F.col("surrogate")))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "part"))), lambda x: x["part"]), " ")
+    names = renamed.groupBy(F.col("name").alias("value")).agg(whole.alias("surrogate")).withColumn("kind", F.lit("name"))
+    return drawn.where(~F.col("kind").isin("woman", "man")).unionByName(names)
+
+
+def _drawn_apart(values: DataFrame, key: str) -> DataFrame:
+    """A surrogate for each distinct ``kind`` and ``value``, drawn until no two are equal."""
     table = checkpointed(values.distinct().withColumn("draw", F.lit(0)))
     originals = table.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
     order = Window.partitionBy("surrogate").orderBy("draw", "value", "kind")

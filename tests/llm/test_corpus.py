@@ -82,6 +82,16 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(drawn) == 150 and not drawn & {r["value"] for r in got}
 
 
+def test_names_never_run_out_and_surnames_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "LATIN", ("ba", "do"))
+    monkeypatch.setattr(surrogates, "ENDINGS", surrogates.ENDINGS | {("f", ("ba", "do")): "na", ("m", ("ba", "do")): "ren"})
+    surnames = ["S" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(60)]  # more than the 16 shortest made-up names
+    values = [("name", f"Mr {first}{s}") for s in surnames for first in ("", "John ")]
+    got = {r["value"]: r["surrogate"].split(" ") for r in surrogates.surrogate_table(spark.createDataFrame(values, "kind string, value string"), "made-up key").collect()}
+    assert len({got[f"Mr {s}"][-1] for s in surnames}) == 60
+    assert all(got[f"Mr {s}"][-1] == got[f"Mr John {s}"][-1] for s in surnames)
+
+
 def test_toxicity_finds_held_out_and_misspelt_insults(spark, none):
     insults = ["blockhead", "nitwit", "dunderhead"]  # mild stand-ins
     rows = [(i, made_up(i, 40) + (f" {insults[i % 3]} " + made_up(i + 1, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
