@@ -6,6 +6,12 @@ keeps gender and script. The surrogate follows from a secret key and the value
 alone, so a person mentioned in many texts stays one person. A table of all
 distinct values, names word by word, is checked for collisions: no two share a
 surrogate, and none gets a value that occurs in the corpus.
+
+Names are found only after one of the titles below, and only one or two
+capitalised words of them. Not detected are names without a title, after other
+titles, in lower case or in scripts without capitals, initials, and third names.
+Phone numbers are found with a country code, in the North American form, and
+with a leading 0; bare local numbers such as 555-0123 are not detected.
 """
 
 from __future__ import annotations
@@ -19,12 +25,24 @@ from shoptrail.llm.common import checkpointed
 MALE = r"Mr|Sir|Herr|Monsieur|Señor|Signor|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Signora|госпожа"
 NAME = rf"\b(?:{MALE}|{FEMALE})[.]?\x20\p{{Lu}}[\p{{L}}'’-]{{1,30}}(?:\x20\p{{Lu}}[\p{{L}}'’-]{{1,30}})?"
+HEX = "[0-9A-Fa-f]{1,4}"
+# A digit and a group of three set addresses apart from code such as a[1::2] and abc::def.
+IP6 = (
+    r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?=[0-9A-Fa-f:]*[0-9A-Fa-f]{3})"
+    rf"(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{6}}(?=\d+\.){HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)"
+    r"(?:(?:\.\d{1,3}){3})?(?![\w:])"
+)
+NATIONAL = (
+    r"(?:\b1[ .-])?(?:\(\d{3}\)[ .-]?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b(?![ -]?\d)"
+    r"|(?:\(0\d{1,4}\)[ /-]?|\b0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,4}\b(?![ -]?\d)"
+)
 VALUES = {
     "name": NAME,
     "email": r"\b[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}\b|\d{1,4}(?:[ .-]?\d{2,4}){2,4}\b(?!\.\d))",
+    "ip6": IP6,
+    "phone": NATIONAL + r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}\b|\d{1,4}(?:[ .-]?\d{2,4}){2,4}\b(?!\.\d))",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
     "secret": r"\b(?=[A-Fa-f]*\d)[0-9A-Fa-f]{16,128}\b",
 }
@@ -86,12 +104,13 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     """
     noise = _noise(key, draw, value)
     last_dot = F.length(value) - F.length(F.substring_index(value, ".", -1))
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d|^\(?0", 0)
     card = F.concat(F.substring(value, 1, 1), _redrawn(F.substr(value, F.lit(2), F.length(value) - 2), noise))
     octets = [(_number(noise, i) % n + low).cast("string") for i, n, low in ((0, 223, 1), (1, 256, 0), (2, 256, 0), (3, 254, 1))]
     return (
         F.when(kind == "email", F.concat(_redrawn(F.substr(value, F.lit(1), last_dot), noise), F.substring_index(value, ".", -1)))
         .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "ip6", F.concat_ws(":", F.lit("2001:db8"), *[F.lower(F.substring(noise, 4 * i + 1, 4)) for i in range(6)]))
         .when(kind == "phone", F.concat(code, _redrawn(F.concat(F.substr(value, F.length(code) + 1), F.repeat(F.lit("0"), F.greatest(draw - 10, F.lit(0)))), noise)))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "key", F.concat(F.substring(value, 1, 4), _redrawn(F.substr(value, F.lit(5)), noise)))

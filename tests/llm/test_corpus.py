@@ -92,6 +92,16 @@ def test_names_never_run_out_and_surnames_stay_apart(spark, monkeypatch):
     assert all(got[f"Mr {s}"][-1] == got[f"Mr John {s}"][-1] for s in surnames)
 
 
+def test_national_phones_and_long_addresses_are_found(spark):
+    private = ["(212) 555-0123", "212-555-0123", "1-212-555-0123", "020 7946 0958", "(030) 1234567", "2001:db8::8a2e:370:7334", "fe80::1", "::ffff:10.1.2.3", "2001:db8:0:0:1:0:0:1"]
+    plain = ["a[1::2]", "std::abc", "12:30:45", "15 (12) 345-367", "2024-05-17", "abc::def"]
+    rows = spark.createDataFrame([(f"see {v}, then",) for v in private + plain], "text string")
+    found = {r[0]: [h["value"] for h in r[1]] for r in rows.select("text", surrogates.detected(F.col("text"))).collect()}
+    assert found == {f"see {v}, then": [v] * (v in private) for v in private + plain}
+    left = surrogates.with_surrogates(rows, "made-up key").collect()
+    assert not any(v in r["text"] for v in private for r in left) and sum(r["replaced"] for r in left) == len(private)
+
+
 def test_toxicity_finds_held_out_and_misspelt_insults(spark, none):
     insults = ["blockhead", "nitwit", "dunderhead"]  # mild stand-ins
     rows = [(i, made_up(i, 40) + (f" {insults[i % 3]} " + made_up(i + 1, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
