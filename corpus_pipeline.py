@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
+from shoptrail.llm.common import text_bytes
 from shoptrail.plans.workspace import shared_root
 from shoptrail.sources.store import read_table
 
@@ -25,17 +26,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return toxicity.keep_below(docs, model, queries.TOXIC_FROM)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which orders by id, null ids last, and tells texts with the same id apart."""
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(text_bytes("text"), 256).alias("digest")))
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row for each ``row_key`` of ``kept``."""
+    return with_row_key(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each text, white space aside."""
-    dropped = exact_dedup.duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    texts = exact_dedup.with_digest(with_row_key(docs)).groupBy("digest")
+    return keep_rows(docs, texts.agg(F.min("row_key").alias("row_key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group."""
-    groups = near_dedup.near_duplicate_groups(docs, words=3, reach=2)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = near_dedup.near_duplicate_groups(with_row_key(docs), words=3, reach=2, doc_id="row_key")
+    return keep_rows(docs, groups.select(F.col("component_id").alias("row_key")).distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

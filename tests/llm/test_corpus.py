@@ -284,3 +284,11 @@ def test_pipeline_stages_keep_columns_and_drop_copies(spark, docs, tmp_dir):
         kept = stage(spark, kept, tmp_dir)
         assert kept.columns == docs.columns, name
     assert corpus_pipeline.run(spark, tmp_dir).count() > 0
+
+
+def test_copies_are_dropped_by_text_and_not_by_id(spark):
+    one, two, three = (made_up(i, 60) for i in (1, 2, 3))
+    rows = [(1, one), (2, one), (2, two), (None, three), (None, three), (7, three), (3, two), (3, two)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(tuple(r) for r in stage(spark, frame, "").collect()) == sorted([(1, one), (2, two), (7, three)])
