@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, sharding, surrogates, toxicity, url_filters
+from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, repetition, sharding, surrogates, toxicity, url_filters
 from shoptrail.llm.common import id_remainder, text_bytes
 from shoptrail.sources.store import read_table
 
@@ -95,3 +95,26 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 7) == 2
     return lm_scoring.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document in short: their number, the strongest one and checksums.
+
+    The strongest run repeats its period most often; of equals the first counts.
+    ``runs_sha256`` covers a line ``start,length,period`` for every run,
+    ``collapsed_sha256`` the text without the repeats.
+    """
+    found = repetition.periodic_runs(docs)
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    found = found.withColumn("top", F.when(F.size("runs") > 0, F.reduce("runs", F.get("runs", F.lit(0)), more)))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
