@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, repetition, sharding, surrogates, toxicity, url_filters
+from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, repetition, sharding, surrogates, toxicity, url_filters, whitening
 from shoptrail.llm.common import id_remainder, text_bytes
 from shoptrail.sources.store import read_table
 
@@ -118,3 +118,15 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, with checks of the fit.
+
+    ``deviation`` is null where it is too large for a long.
+    """
+    vectors = read_table(spark, tables, "embeddings")
+    model = whitening.fit(vectors, components=32)
+    checks = {"n": F.lit(model.count if model else 0).cast("long"), "identity_error": F.lit(whitening.identity_error(vectors, model) if model else 0.0)}
+    rows = whitening.whitened(vectors, model).withColumn("deviation", F.col("deviation").try_cast("long")).withColumns(checks)
+    return rows.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
