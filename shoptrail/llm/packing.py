@@ -8,6 +8,7 @@ form a bucket, from which batches are drawn.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.subwords import encoder, tokenizer_file
+from shoptrail.llm.subwords import text_encoder
 
 DOCS_AT_ONCE = 256
 
@@ -44,18 +45,17 @@ def pack(df: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
-    path = tokenizer_file(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    folder = tokenizer or os.environ["TOKENIZER_DIR"]
     id_type = df.schema[doc_id].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = text_encoder(folder).encode
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 docs = batch.slice(at, DOCS_AT_ONCE)
                 of, start, size, ids, tokens = [], [], [], [], []
-                for k, data in enumerate(encode([t or "" for t in docs.column(1).to_pylist()])):
-                    data += end
+                for k, document in enumerate(docs.column(1).to_pylist()):
+                    data = np.append(encode(document or ""), end_id).astype("<u4").tobytes()
                     for a, n in piece_bounds(len(data) // 4, length):
                         of.append(k)
                         start.append(a)

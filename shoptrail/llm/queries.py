@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, repetition, sharding, surrogates, toxicity, url_filters, whitening
+from shoptrail.llm import exact_dedup, genetic_packing, lm_scoring, mixing, near_dedup, neighbours, packing, repetition, sharding, surrogates, toxicity, url_filters, whitening
 from shoptrail.llm.common import id_remainder, text_bytes
 from shoptrail.sources.store import read_table
 
@@ -130,3 +130,14 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     checks = {"n": F.lit(model.count if model else 0).cast("long"), "identity_error": F.lit(whitening.identity_error(vectors, model) if model else 0.0)}
     rows = whitening.whitened(vectors, model).withColumn("deviation", F.col("deviation").try_cast("long")).withColumns(checks)
     return rows.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def tightly_packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document lies in as few sequences of 1,024 tokens as can be found.
+
+    The ids are reduced to checksums before the pieces are placed, so that they
+    are never shuffled.
+    """
+    pieces = genetic_packing.document_pieces(read_table(spark, tables, "documents"), length=1024, end_id=2)
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return genetic_packing.place(slim, room=1024)

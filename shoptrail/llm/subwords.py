@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 
 import numpy as np
@@ -17,6 +18,7 @@ import tiktoken
 # How byte-level vocabularies of this family cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 MOST_WORDS = 300_000
 
 
@@ -25,6 +27,29 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+class TextEncoder:
+    """Encodes whole texts; the vocabulary's added tokens, such as an end mark, keep their own ids."""
+
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.bpe = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(tokenizer_file(folder)), special_tokens=added)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.bpe.encode_to_numpy(text, allowed_special="all")
+
+
+@functools.cache
+def text_encoder(folder: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer folder, kept between tasks."""
+    return TextEncoder(folder)
+
+
 class SubwordEncoder:
     """Encodes texts to ids, each id as a little-endian unsigned 32-bit number.
 
@@ -34,8 +59,7 @@ class SubwordEncoder:
     """
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        ranks = read_ranks(path)
         self.size = max(ranks.values()) + 1
         self.bpe = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.opens_word = np.zeros(self.size, bool)
