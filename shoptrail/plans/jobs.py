@@ -28,9 +28,10 @@ from shoptrail.operators.ranges import (
 )
 from shoptrail.operators.sampling import sample_purchases
 from shoptrail.operators.udf import apply_find_country, register_find_country
-from shoptrail.plans import reports
+from shoptrail.plans import buyers, reports
 from shoptrail.plans.workspace import workspace
 from shoptrail.sources.geo import read_blocks, read_locations
+from shoptrail.sources import sketches
 from shoptrail.sources.lines import parse_purchases, to_purchase_lines, write_lines
 from shoptrail.sources.store import read_table
 
@@ -407,3 +408,31 @@ def category_price_bands(spark: SparkSession, base: str, width: int = 10_000) ->
 def products_bought_together(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     t = Tables(spark, base)
     return reports.products_bought_together(t.purchases, t.products, n)
+
+
+# Through time ----------------------------------------------------------------------
+
+
+def previous_price_paid(spark: SparkSession, base: str) -> DataFrame:
+    return buyers.previous_price_paid(Tables(spark, base).purchases)
+
+
+def visits_in_busy_periods(spark: SparkSession, base: str) -> DataFrame:
+    return buyers.visits_in_busy_periods(Tables(spark, base).purchases)
+
+
+def country_spend_trend(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return buyers.country_spend_trend(t.purchases, t.country_index())
+
+
+def active_buyers_per_country(spark: SparkSession, base: str, days: int = 28, path: str | None = None) -> DataFrame:
+    """Distinct buyers per country in the ``days`` days up to each stored day, from daily sketches.
+
+    The sketches are stored under ``path``; the answers read nothing else.
+    """
+    t = Tables(spark, base)
+    path = path or workspace(spark, "daily-buyers")
+    sketches.store_daily_buyers(buyers.daily_buyers(t.purchases, t.country_index()), path)
+    dts = [row["dt"] for row in t.purchases.select("dt").distinct().where(sketches.real_day("dt").isNotNull()).collect()]
+    return sketches.trailing_buyers(spark, path, sorted(dts), days)
