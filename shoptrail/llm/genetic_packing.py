@@ -29,6 +29,8 @@ ISLAND_DOCUMENTS = 2048
 PARENTS = 6
 GENERATIONS = 40
 PATIENCE = 10
+# Breeding takes far longer than reading, so islands are spread over as many tasks as there are, up to this.
+MOST_TASKS = 10_000
 # Shares of full sequences: taken over by a child, broken up by chance, and travelling on.
 INHERITED, BROKEN, TRAVELLING = 0.2, 0.2, 0.3
 
@@ -171,7 +173,8 @@ def place(documents: DataFrame, room: int, size: str = "length", island_document
         together = F.coalesce("sequence_id", "key")
         dealt = left.withColumn("island", F.pmod(F.xxhash64(together, F.lit(turn)), F.lit(islands)))
         kind = "key long, size long, sequence_id long, offset long, free long"
-        bred = checkpointed(dealt.groupBy("island").applyInPandas(_island(room), kind))
+        spread = dealt.repartition(min(islands, MOST_TASKS), "island")
+        bred = checkpointed(spread.groupBy("island").applyInPandas(_island(room), kind))
         travels = (F.col("free") > 0) | (F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(100)) < int(100 * TRAVELLING))
         sequences = bred.where("offset = 0").agg(F.count(F.lit(1)), F.count_if(~travels)).first()
         saved = before is None or sequences[0] < before
