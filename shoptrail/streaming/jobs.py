@@ -25,7 +25,7 @@ from shoptrail.sources.landing import TARGET_FILE_BYTES, tag_event_day, write_si
 from shoptrail.sources.lines import parse_purchases
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
+def run_writer(writer, available_now: bool = True) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -70,7 +70,7 @@ def ingest(
             tagged.unpersist()
 
     writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def enrich_stream(
@@ -84,13 +84,13 @@ def enrich_stream(
     with_ip = lines.select("value", "arrival_ts", line_field("value", 5).alias("ip_address"))
     enriched = enrich_country(with_ip, index).select("value", "arrival_ts", "country")
     writer = enriched.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 # Running aggregates ------------------------------------------------------------
 
 
-def _snapshot(aggregated: DataFrame, path: str, checkpoint: str, post=None, available_now: bool = True) -> StreamingQuery:
+def snapshot(aggregated: DataFrame, path: str, checkpoint: str, post=None, available_now: bool = True) -> StreamingQuery:
     """Keep the complete current result of a streaming aggregation at ``path``.
 
     Each batch overwrites the snapshot with the full state, so a replayed
@@ -102,7 +102,7 @@ def _snapshot(aggregated: DataFrame, path: str, checkpoint: str, post=None, avai
         out.write.mode("overwrite").parquet(path)
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def category_field(lines: DataFrame) -> DataFrame:
@@ -112,14 +112,14 @@ def category_field(lines: DataFrame) -> DataFrame:
 
 def running_category_counts(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     counts = category_field(lines).groupBy("category").agg(F.count(F.lit(1)).alias("c"))
-    return _snapshot(counts, path, checkpoint, available_now=available_now)
+    return snapshot(counts, path, checkpoint, available_now=available_now)
 
 
 def running_top_categories(
     lines: DataFrame, path: str, checkpoint: str, k: int = 10, available_now: bool = True
 ) -> StreamingQuery:
     counts = category_field(lines).groupBy("category").agg(F.count(F.lit(1)).alias("c"))
-    return _snapshot(counts, path, checkpoint, post=lambda b: top_k(b, "c", ["category"], k), available_now=available_now)
+    return snapshot(counts, path, checkpoint, post=lambda b: top_k(b, "c", ["category"], k), available_now=available_now)
 
 
 def running_country_spend(
@@ -132,14 +132,14 @@ def running_country_spend(
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("total_sum"))
     )
-    return _snapshot(sums, path, checkpoint, available_now=available_now)
+    return snapshot(sums, path, checkpoint, available_now=available_now)
 
 
 def running_quality_counts(
     lines: DataFrame, categories: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     summary = quality.quality_summary(quality.validate_lines(lines, categories))
-    return _snapshot(summary, path, checkpoint, available_now=available_now)
+    return snapshot(summary, path, checkpoint, available_now=available_now)
 
 
 def windowed_category_counts(
@@ -169,7 +169,7 @@ def windowed_category_counts(
     writer = (
         counts.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 # Routing ---------------------------------------------------------------------------
@@ -200,7 +200,7 @@ def split_by_rules(
             batch.unpersist()
 
     writer = flagged.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def sink_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -228,7 +228,7 @@ def incremental_category_counts(lines: DataFrame, table: str, checkpoint: str, a
         merge_totals(batch.sparkSession, table, counts, batch_id, ["dt", "category"], ["c"], stream=stream_id(batch.sparkSession, checkpoint))
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def backfill_daily_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -242,4 +242,4 @@ def backfill_daily_totals(lines: DataFrame, table: str, checkpoint: str, availab
         merge_totals(batch.sparkSession, table, totals, batch_id, ["dt"], ["lines", "total_sum"], stream=stream_id(batch.sparkSession, checkpoint))
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
