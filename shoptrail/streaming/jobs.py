@@ -21,8 +21,9 @@ from shoptrail.operators import quality
 from shoptrail.operators.geo import enrich_country, with_known_country
 from shoptrail.operators.ranges import RangeIndex
 from shoptrail.operators.topn import top_k
-from shoptrail.sources.landing import TARGET_FILE_BYTES, tag_event_day, write_sized
+from shoptrail.sources.landing import tag_event_day
 from shoptrail.sources.lines import parse_purchases
+from shoptrail.streaming.merge import path_exists
 
 
 def run_writer(writer, available_now: bool = True) -> StreamingQuery:
@@ -45,32 +46,20 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 # Landing -----------------------------------------------------------------------
 
 
-def ingest(
-    lines: DataFrame,
-    path: str,
-    checkpoint: str,
-    target_bytes: int = TARGET_FILE_BYTES,
-    available_now: bool = True,
-) -> StreamingQuery:
+def ingest(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Store every line unchanged under the folder of its event day.
 
     There is no watermark: a line 40 days late still lands in its own day,
-    and lines without a readable day go to ``dt=unknown``. Each micro-batch
-    is written by ``write_sized`` under file names that carry the ids of the
-    stream and the batch, so a batch replayed after a failure finishes its
-    first attempt, and a stream with a new checkpoint adds files of its own.
+    and lines without a readable day go to ``dt=unknown``. The file sink commits
+    each micro-batch exactly once. Each one adds files of its own, which
+    ``compact_days`` then joins. The sink counts the batches of one stream, so
+    ``path`` belongs to one ``checkpoint``; a new one needs a new path.
     """
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Sizing and writing both read the batch; keep it rather than re-read the source.
-        tagged = tag_event_day(batch.select("value")).persist()
-        try:
-            write_sized(tagged, path, target_bytes, f"{stream_id(batch.sparkSession, checkpoint)}-b{batch_id:09d}")
-        finally:
-            tagged.unpersist()
-
-    writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    return run_writer(writer, available_now)
+    if path_exists(lines.sparkSession, f"{path}/_spark_metadata") and not path_exists(lines.sparkSession, f"{checkpoint}/metadata"):
+        raise ValueError(f"{path} holds the lines of another stream; go on with its checkpoint or choose a new path")
+    tagged = tag_event_day(lines.select("value"))
+    writer = tagged.writeStream.format("text").option("lineSep", "\n").option("path", path).partitionBy("dt")
+    return run_writer(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def enrich_stream(

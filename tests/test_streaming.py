@@ -10,13 +10,13 @@ import glob
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.geo import country_index
 from shoptrail.plans.daily import RunPaths, daily_run
 from shoptrail.plans.publish import compute_reports
-from shoptrail.sources import landing
-from shoptrail.sources.landing import compact_days, day_file_stats, read_landed, write_sized
+from shoptrail.sources.landing import compact_days, day_file_stats, day_folder, read_day_tree, read_landed
 from shoptrail.sources.lines import parse_purchases
 from shoptrail.sources.tables import CatalogTarget
 from shoptrail.streaming import jobs
@@ -64,28 +64,29 @@ def test_ingest_lands_every_line_once(spark, tmp_dir):
     assert days == {"2018-10-19": 2, "2018-10-20": 1, "2018-09-05": 1, "2018-10-21": 1, "2018-09-01": 1, "unknown": 3}
 
 
-def test_replayed_batch_adds_nothing(spark, tmp_dir):
+def test_landing_folder_belongs_to_one_stream(spark, tmp_dir):
     out = os.path.join(tmp_dir, "landing")
-    batch = spark.createDataFrame([(v, "2018-10-19") for v in LINES[:3]], "value string, dt string")
-    assert write_sized(batch, out, name_prefix="b000000001") > 0
-    assert write_sized(batch, out, name_prefix="b000000001") == 0
-    assert read_landed(spark, out).count() == 3
+    _run_two_waves(spark, tmp_dir, lambda lines, cp: jobs.ingest(lines, out, cp))
+    with pytest.raises(ValueError, match="another stream"):
+        jobs.ingest(read_line_stream(spark, os.path.join(tmp_dir, "spool")), out, os.path.join(tmp_dir, "new-checkpoint"))
 
 
-def test_sized_files_stay_under_target(spark, tmp_dir):
-    src = os.path.join(tmp_dir, "small")
-    values = [f"line {i:05d} " + "x" * (i % 50) for i in range(20000)]
-    df = spark.createDataFrame([(v, "2018-10-20" if i % 3 else "2018-10-21") for i, v in enumerate(values)], "value string, dt string")
+def test_compacted_files_stay_under_target(spark, tmp_dir):
+    src, dest = os.path.join(tmp_dir, "small"), os.path.join(tmp_dir, "compact")
+    # A few lines are a large part of a file, which no even spread by count could bound.
+    values = [f"line {i:05d} " + "x" * (6000 if i % 500 == 0 else i % 50) for i in range(20000)]
+    df = spark.createDataFrame([(v, "2018-10-20" if i % 3 else "unknown") for i, v in enumerate(values)], "value string, dt string")
     df.repartition(16).write.partitionBy("dt").text(src)
     target = 64 * 1024
-    stats = {r.dt: r for r in compact_days(spark, src, os.path.join(tmp_dir, "compact"), target).collect()}
-    day_bytes = df.groupBy("dt").agg(F.sum(F.octet_length("value") + 1).alias("b")).collect()
+    assert compact_days(spark, src, dest, target) == ["2018-10-20", "unknown"]
+    stats = {r.dt: r for r in day_file_stats(read_day_tree(spark, dest, "Log*")).collect()}
+    day_bytes = df.groupBy("dt").agg(F.sum(F.octet_length("value") + 1).alias("b"), F.count(F.lit(1)).alias("n")).collect()
     for row in day_bytes:
         s = stats[row.dt]
-        assert s.lines == df.where(F.col("dt") == row.dt).count()
+        assert s.lines == row.n
         assert s.files <= -(-row.b // target) + 1
         assert s.max_file_bytes <= 1.1 * target
-    assert sorted(r.value for r in read_landed(spark, os.path.join(tmp_dir, "compact")).collect()) == sorted(values)
+    assert sorted(r.value for r in read_day_tree(spark, dest, "Log*").collect()) == sorted(values)
     assert os.listdir(src)
 
 
@@ -165,33 +166,31 @@ def test_incremental_counts_equal_counting_at_once(spark, tmp_dir):
     assert ("2018-10-19", "TV", 2) in got and ("unknown", None, 2) in got
 
 
-def _many_lines(spark, first, count=4000):
-    return spark.range(first, first + count).select(F.format_string("line %05d", "id").alias("value"), F.lit("2018-10-01").alias("dt"))
-
-
-def _stored(spark, path):
-    return sorted(r["value"] for r in read_landed(spark, path).collect())
+def _tree(spark, path):
+    return sorted(r["value"] for r in read_day_tree(spark, path, "Log*").collect())
 
 
-def test_interrupted_commit_is_finished_with_other_partitioning(spark, tmp_dir, monkeypatch):
-    lines, out = _many_lines(spark, 0), f"{tmp_dir}/landed"
-    moved = landing._commit
-    monkeypatch.setattr(landing, "_commit", lambda *a: 0)
-    write_sized(lines.repartition(3), out, 5000, "b1")
-    monkeypatch.setattr(landing, "_commit", moved)
-    chunks = sorted(glob.glob(f"{out}/_staging-b1/*/dt=*/chunk=*/part-*"))
-    os.makedirs(f"{out}/dt=2018-10-01")
-    for chunk in chunks[:4]:  # the stop came after four files
-        os.rename(chunk, f"{out}/dt=2018-10-01/b1-{chunk.split('chunk=')[1].split('/')[0]}.txt")
-    assert write_sized(lines.repartition(7), out, 5000, "b1") == len(chunks) - 4 > 0
-    assert write_sized(lines.repartition(2), out, 5000, "b1") == 0
-    assert _stored(spark, out) == [f"line {i:05d}" for i in range(4000)]
+def test_compaction_follows_the_stream(spark, tmp_dir):
+    landed, days = f"{tmp_dir}/landed", f"{tmp_dir}/days"
+    written = []
 
+    def start(lines, checkpoint):
+        query = jobs.ingest(lines, landed, checkpoint)
+        jobs.wait(query)
+        written.append(compact_days(spark, landed, days))
+        return query
 
-def test_two_writes_into_one_folder_keep_all_lines(spark, tmp_dir):
-    write_sized(_many_lines(spark, 0, 50), f"{tmp_dir}/landed")
-    write_sized(_many_lines(spark, 50, 50), f"{tmp_dir}/landed")
-    assert _stored(spark, f"{tmp_dir}/landed") == [f"line {i:05d}" for i in range(100)]
+    _run_two_waves(spark, tmp_dir, start)
+    first, repeated, second = written
+    assert set(first) == {"2018-10-19", "2018-10-20", "2018-09-05", "2018-10-21"} and repeated == []
+    assert set(second) == {"2018-09-01", "unknown"}  # the only days with new lines
+    assert _tree(spark, days) == sorted(LINES)
+    # A run that stopped while it replaced a day leaves the day incomplete; the next run writes it again.
+    day = day_folder(days, "2018-10-19")
+    for name in glob.glob(f"{day}/Log*") + glob.glob(f"{day}/.Log*"):
+        os.remove(name)
+    assert compact_days(spark, landed, days) == ["2018-10-19"]
+    assert _tree(spark, days) == sorted(LINES)
 
 
 def test_second_stream_adds_to_stored_totals(spark, tmp_dir):
