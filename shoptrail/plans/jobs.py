@@ -28,7 +28,7 @@ from shoptrail.operators.ranges import (
 )
 from shoptrail.operators.sampling import sample_purchases
 from shoptrail.operators.udf import apply_find_country, register_find_country
-from shoptrail.plans import buyers, reports
+from shoptrail.plans import buyers, reporting, reports
 from shoptrail.plans.workspace import workspace
 from shoptrail.sources.geo import read_blocks, read_locations
 from shoptrail.sources import sketches
@@ -436,3 +436,12 @@ def active_buyers_per_country(spark: SparkSession, base: str, days: int = 28, pa
     sketches.store_daily_buyers(buyers.daily_buyers(t.purchases, t.country_index()), path)
     dts = [row["dt"] for row in t.purchases.select("dt").distinct().where(sketches.real_day("dt").isNotNull()).collect()]
     return sketches.trailing_buyers(spark, path, sorted(dts), days)
+
+
+# Stored lines ----------------------------------------------------------------------
+
+
+def build_reporting_table(spark: SparkSession, base: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    table, quarantine = table or workspace(spark, "reporting"), quarantine or workspace(spark, "quarantine")
+    return reporting.build_reporting_table(t.purchase_lines, t.products, t.country_index(), table, quarantine)
