@@ -292,3 +292,26 @@ def test_copies_are_dropped_by_text_and_not_by_id(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         assert sorted(tuple(r) for r in stage(spark, frame, "").collect()) == sorted([(1, one), (2, two), (7, three)])
+
+
+def test_stages_leave_other_columns_alone(spark, tmp_dir):
+    # Columns named like those that the operators add.
+    names = ["copies", "size", "target", "row_key", "digest", "key", "row", "keep_id", "copy", "score"]
+    rows = [(k, made_up(k, 40), f"s{k % 2}", *[f"{name} of {k}" for name in names]) for k in range(30)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    spark.createDataFrame([(k, 0) for k in range(10)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    kept = frame
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, kept, tmp_dir)
+        assert kept.columns == frame.columns and {tuple(r) for r in kept.collect()} <= set(rows), name
+    assert kept.count() > 0
+
+
+def test_packed_documents_keep_every_token(spark):
+    texts = [None, "", "an end mark <|endoftext|> inside", made_up(3, 3000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(frame).orderBy("doc_id", "start").collect()
+    for k, text in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces if r["doc_id"] == k])
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
