@@ -26,32 +26,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return toxicity.keep_below(docs, model, queries.TOXIC_FROM)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which orders by id, null ids last, and tells texts with the same id apart."""
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(text_bytes("text"), 256).alias("digest")))
+def as_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each document whole, in ``row``, beside copies of the ``columns`` that a stage works with.
 
+    So no column of the documents can clash with those that a stage adds.
+    """
+    return docs.select(F.struct("*").alias("row"), *columns)
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row for each ``row_key`` of ``kept``."""
-    return with_row_key(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row`` and ``key``, which orders by id, null ids last, and tells texts with the same id apart."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(text_bytes("text"), 256).alias("digest"))
+    return as_rows(docs, key.alias("key"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each text, white space aside."""
-    texts = exact_dedup.with_digest(with_row_key(docs)).groupBy("digest")
-    return keep_rows(docs, texts.agg(F.min("row_key").alias("row_key")))
+    """One document of each text, white space aside, as the index of texts names it."""
+    slim = docs.select("doc_id", "text")
+    kept = exact_dedup.duplicate_groups(slim).where("kept").select(F.col("digest").alias("text_digest"), "keep_id").distinct()
+    rows = exact_dedup.with_digest(as_rows(docs, "doc_id", "text")).select("row", "doc_id", "digest")
+    named = (F.col("digest") == F.col("text_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return rows.join(kept, named, "left_semi").dropDuplicates(["digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group."""
-    groups = near_dedup.near_duplicate_groups(with_row_key(docs), words=3, reach=2, doc_id="row_key")
-    return keep_rows(docs, groups.select(F.col("component_id").alias("row_key")).distinct())
+    rows = keyed(docs)
+    groups = near_dedup.near_duplicate_groups(rows.select("key", "row.text"), words=3, reach=2, doc_id="key")
+    kept = groups.select(F.col("component_id").alias("key")).distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as a mix of the sources by weight takes them."""
-    mixed = mixing.mix(docs, queries.SOURCE_WEIGHTS)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mixing.mix(as_rows(docs, "doc_id", "text", "source"), queries.SOURCE_WEIGHTS)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
