@@ -102,6 +102,57 @@ def test_national_phones_and_long_addresses_are_found(spark):
     assert not any(v in r["text"] for v in private for r in left) and sum(r["replaced"] for r in left) == len(private)
 
 
+def replaced_texts(spark, texts):
+    """Each text with its surrogates and their number. All personal data below is made up."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [(r["text"], r["replaced"]) for r in surrogates.with_surrogates(rows, "made-up key").orderBy("doc_id").collect()]
+
+
+def test_spellings_of_one_entity_share_a_surrogate_in_their_own_format(spark):
+    phones = ["(212) 555-0123", "212-555-0123", "+1 212 555 0123", "1-212-555-0123", "+12125550123"]
+    mails, cards = ["Ann.Lee@mail.org", "ann.lee@mail.org"], ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"]
+    secrets = ["DEADBEEF" * 4 + "01", "deadbeef" * 4 + "01"]
+    got = replaced_texts(spark, phones + mails + cards + secrets)
+    assert all(n == 1 for _, n in got)
+    made = [text for text, _ in got]
+    shape = lambda v: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", v)))
+    assert [shape(v) for v in made] == [shape(v) for v in phones + mails + cards + secrets]
+    assert len({re.sub(r"\D", "", v)[-10:] for v in made[:5]}) == 1 and all(re.sub(r"\D", "", v)[0] == "1" for v in made[2:5])
+    assert made[5].lower() == made[6] != mails[1]
+    assert len({re.sub(r"\D", "", v) for v in made[7:10]}) == 1 and made[10].lower() == made[11] != secrets[1]
+
+
+def test_long_secrets_go_and_plain_numbers_stay(spark):
+    secret = "0a1b2c3d4e" * 5000
+    stamp = "1700000000001"  # milliseconds; its last digit is no check digit
+    (text, n), *kept = replaced_texts(spark, [f"key {secret} at {stamp}, card 126 4111111111111111", f"at {stamp}", "4111111111111112"])
+    assert n == 2 and secret[:16] not in text and f" at {stamp}, card 126 4" in text and "4111111111111111" not in text
+    assert kept == [(f"at {stamp}", 0), ("4111111111111112", 0)]
+
+
+def test_names_keep_their_script_and_are_found_without_a_title(spark):
+    texts = ["Mr Παπαδόπουλος left", "Mr Սարգսյան left", "John Carter met Alice Brown", "Mr Carter spoke", "Apache License, John said", "Mr " + "Lo" + "ng" * 30 + " left"]
+    (greek, _), (armenian, _), (pair, n), (again, _), plain, (long, _) = replaced_texts(spark, texts)
+    assert re.fullmatch("Mr [Α-ω]+ρεν left", greek) and re.fullmatch("Mr [Ա-և]+րեն left", armenian)
+    found = re.fullmatch(r"(\w+ren) (\w+ren) met (\w+na) (\w+na)", pair)
+    assert n == 2 and found and again == f"Mr {found[2]} spoke"
+    assert plain == (texts[4], 0) and "ngng" not in long
+
+
+def test_short_addresses_never_run_out(spark):
+    mails = [f"{a}@{b}.co" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]  # every address of this shape
+    got = replaced_texts(spark, [" ".join(mails)])
+    made = got[0][0].split(" ")
+    assert got[0][1] == len(set(made)) == len(mails) and not set(made) & set(mails)
+
+
+def test_surrogates_of_empty_tables_and_other_columns(spark):
+    rows = spark.createDataFrame([("a@b.org", "mine", 5)], "text string, value string, replaced int")
+    assert surrogates.with_surrogates(rows.limit(0), "made-up key").collect() == []
+    (row,) = surrogates.with_surrogates(rows, "made-up key").collect()
+    assert row["value"] == "mine" and row["replaced"] == 1 and row["text"] != "a@b.org"
+
+
 def test_toxicity_finds_held_out_and_misspelt_insults(spark, none):
     insults = ["blockhead", "nitwit", "dunderhead"]  # mild stand-ins
     rows = [(i, made_up(i, 40) + (f" {insults[i % 3]} " + made_up(i + 1, 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
