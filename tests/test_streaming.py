@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.geo import country_index
 from shoptrail.plans.daily import RunPaths, daily_run
 from shoptrail.plans.publish import compute_reports
-from shoptrail.sources.landing import compact_days, day_file_stats, day_folder, read_day_tree, read_landed
+from shoptrail.sources.landing import compact_days, cut_by_size, day_file_stats, day_folder, read_day_tree, read_landed
 from shoptrail.sources.lines import parse_purchases
 from shoptrail.sources.tables import CatalogTarget
 from shoptrail.streaming import jobs
@@ -90,6 +90,20 @@ def test_compacted_files_stay_under_target(spark, tmp_dir):
     assert os.listdir(src)
 
 
+def test_compaction_moves_lines_once(spark, tmp_dir):
+    # Made-up lines; the last ones hold broken UTF-8, which must stay as it is.
+    spark.range(5000).select(F.concat(F.lit("line "), "id")).coalesce(4).write.text(f"{tmp_dir}/day")
+    with open(f"{tmp_dir}/day/part-z.txt", "wb") as file:
+        file.write(b"caf\xe9\n\xff\r\n" * 100)
+    cut = cut_by_size(spark.read.option("lineSep", "\n").text(f"{tmp_dir}/day"), 6, 10_000)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan and "Join" not in plan
+    cut.write.option("lineSep", "\n").text(f"{tmp_dir}/cut")
+    text = {kind: [open(name, "rb").read() for name in glob.glob(f"{tmp_dir}/{kind}/part-*")] for kind in ("day", "cut")}
+    assert sorted(b"".join(text["cut"]).split(b"\n")) == sorted(b"".join(text["day"]).split(b"\n"))
+    assert max(map(len, text["cut"])) < 10_100
+
+
 def test_running_counts_survive_restart(spark, tmp_dir):
     out = os.path.join(tmp_dir, "counts")
     _run_two_waves(spark, tmp_dir, lambda lines, cp: jobs.running_category_counts(lines, out, cp))
