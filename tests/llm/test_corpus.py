@@ -290,6 +290,15 @@ def test_hilbert_curve_visits_neighbouring_cells():
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_network_trains_on_every_window(monkeypatch):
+    classes, size = lm_scoring.CLASSES, sum(math.prod(shape) for shape in lm_scoring.SHAPES.values())
+    model, seen = lm_scoring.AttentionModel(np.arange(classes, dtype=np.uint8), np.zeros(classes), np.ones(classes, bool), classes, {}), []
+    monkeypatch.setattr(model, "slopes", lambda x, y, live: seen.extend(y[live].tolist()) or np.zeros(size, np.float32), raising=False)
+    texts = [np.full(70, i, np.uint8) for i in range(250)]
+    assert lm_scoring.stepped(model, np.zeros((3, size), np.float32), texts, 2, 0) == 750
+    assert Counter(seen) == {i: 140 for i in range(250)}
+
+
 def test_language_model_scores(docs):
     train = docs.where("doc_id % 7 <> 2")
     got = lm_scoring.score_texts(docs, train, sample_docs=40).collect()
