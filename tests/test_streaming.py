@@ -148,6 +148,18 @@ def test_merge_applies_a_batch_once(spark, tmp_dir):
     assert got == [("2018-10-19", "TV", 2), ("2018-10-20", "TV", 6), ("2018-10-21", "IRON", 1)]
 
 
+def test_merge_gathers_each_day_once(spark, tmp_dir):
+    from shoptrail.streaming.merge import _merged, stored_schema
+
+    table, keys = os.path.join(tmp_dir, "totals"), ["dt", "category"]
+    batch = spark.createDataFrame([("2018-10-20", "TV", 5), ("2018-10-21", "IRON", 1)], "dt string, category string, c bigint")
+    merge_totals(spark, table, batch, 0, keys, ["c"])
+    merged = _merged(spark, table, batch, 1, keys, ["c"], "dt", stored_schema(batch, keys, ["c"]))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(r["c"] for r in merged.collect()) == [2, 10]
+
+
 def test_merge_cut_off_while_replacing_days_is_finished_on_replay(spark, tmp_dir):
     import shutil
 
