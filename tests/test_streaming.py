@@ -219,6 +219,30 @@ def test_compaction_follows_the_stream(spark, tmp_dir):
     assert _tree(spark, days) == sorted(LINES)
 
 
+def test_late_lines_leave_full_day_files_alone(spark, tmp_dir):
+    landed, days, target = f"{tmp_dir}/landed", f"{tmp_dir}/days", 10_000
+    wave = lambda first, last: spark.range(first, last).select(F.format_string("made-up line %06d", "id").alias("value"), F.lit("2018-10-20").alias("dt"))
+    files = lambda: {name: os.stat(name) for name in glob.glob(f"{days}/2018/10/20/Log*")}
+    kept = {}
+    for first, last in [(0, 2600), (2600, 2610), (2610, 4200), (4200, 4201)]:
+        wave(first, last).coalesce(2).write.mode("append").partitionBy("dt").text(landed)
+        assert compact_days(spark, landed, days, target) == ["2018-10-20"] and compact_days(spark, landed, days, target) == []
+        now = files()
+        assert _tree(spark, days) == [f"made-up line {i:06d}" for i in range(last)]
+        assert len(now) == -(-last * 20 // target) and all(file.st_size <= 1.1 * target for file in now.values())
+        assert sum(now[name].st_ino != file.st_ino for name, file in kept.items()) <= 1  # only the unfilled file is replaced
+        kept = now
+    assert not glob.glob(f"{days}/_joining*")
+    # A run that stopped after it had noted its start is made good by the next one.
+    with open(f"{days}/2018/10/20/_joined", "w") as note:
+        note.write("-1\n")
+    for name in glob.glob(f"{days}/2018/10/20/._joined.crc"):
+        os.remove(name)
+    wave(4201, 4300).write.mode("append").partitionBy("dt").text(landed)
+    compact_days(spark, landed, days, target)
+    assert _tree(spark, days) == [f"made-up line {i:06d}" for i in range(4300)]
+
+
 def test_second_stream_adds_to_stored_totals(spark, tmp_dir):
     batch = spark.createDataFrame([("2018-10-01", "A", 2)], "dt string, category string, c bigint")
     for stream in ("one", "two", "two"):
