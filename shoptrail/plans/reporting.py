@@ -14,6 +14,7 @@ from shoptrail.operators.geo import enrich_country
 from shoptrail.operators.ranges import RangeIndex
 from shoptrail.sources.landing import DAYS_AT_ONCE, read_landed, tag_event_day
 
+COPIES_AT_ONCE = 10_000
 REPORTING = "product_name string, price decimal(18,2), purchase_ts timestamp, category string, ip_address string, country string, dt string"
 
 
@@ -50,6 +51,19 @@ def copy_differences(received: DataFrame, stored: DataFrame) -> DataFrame:
     return counted.where("received <> stored")
 
 
+def repaired_lines(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    """``value, dt`` of the stored lines with missing copies added and surplus ones taken out.
+
+    Lines move once, to the task that gathers their day. Copies of a text are
+    unfolded in blocks, so that no array grows with their number.
+    """
+    changes = differences.select("value", "dt", F.lit(0).alias("held"), (F.col("received") - F.col("stored")).alias("change"))
+    both = stored.select("value", "dt", F.lit(1).alias("held"), F.lit(0).cast("bigint").alias("change")).unionAll(changes)
+    counted = both.repartition("dt").groupBy("dt", "value").agg((F.sum("held") + F.sum("change")).alias("copies")).where("copies > 0")
+    blocks = counted.select("value", "dt", "copies", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))).alias("first"))
+    return blocks.select("value", "dt", F.explode(F.array_repeat(F.lit(1), F.least(F.lit(COPIES_AT_ONCE), F.col("copies") - F.col("first")).cast("int")))).select("value", "dt")
+
+
 def repair_stored_lines(spark: SparkSession, received: DataFrame, path: str, report: str) -> DataFrame:
     """Make the day folders under ``path`` hold exactly the received lines, copy for copy.
 
@@ -61,12 +75,9 @@ def repair_stored_lines(spark: SparkSession, received: DataFrame, path: str, rep
     stored = read_landed(spark, path).select("value", "dt")
     tag_event_day(copy_differences(received, stored)).write.parquet(f"{report}/differences")
     found = spark.read.parquet(f"{report}/differences")
-    copies = lambda more, less: found.where(F.col(more) > F.col(less)).select(
-        "value", "dt", F.explode(F.sequence(F.lit(1), F.col(more) - F.col(less))).alias("_")
-    ).drop("_")
     days = [row["dt"] for row in found.select("dt").distinct().collect()]
-    right = stored.where(F.col("dt").isin(days)).exceptAll(copies("stored", "received")).unionAll(copies("received", "stored"))
-    right.repartition("dt").write.option("lineSep", "\n").partitionBy("dt").text(f"{report}/days")
+    right = repaired_lines(stored.where(F.col("dt").isin(days)), found)
+    right.write.option("lineSep", "\n").partitionBy("dt").text(f"{report}/days")
 
     def replace(dt: str) -> None:
         lines = read_landed(spark, f"{report}/days").where(F.col("dt") == dt).select("value")

@@ -9,7 +9,7 @@ from collections import Counter
 
 from shoptrail.operators.geo import country_index
 from shoptrail.plans.daily import keep_category_report, kept_category_reports
-from shoptrail.plans.reporting import build_reporting_table, repair_stored_lines
+from shoptrail.plans.reporting import build_reporting_table, repair_stored_lines, repaired_lines
 from shoptrail.sources.landing import read_landed, tag_event_day
 from shoptrail.sources.tables import create_database, save_report
 from tests.test_ranges import _dims
@@ -58,3 +58,13 @@ def test_reports_of_all_runs_are_kept(spark, tmp_dir):
         keep_category_report(spark, db, history, week)
     rows = sorted((tuple(r) for r in kept_category_reports(spark, history).collect()), key=str)
     assert rows == sorted([(weeks[0], "TV", 1), (weeks[0], None, 1), (weeks[1], "TV", 3), (weeks[1], None, 1)], key=str)
+
+
+def test_repaired_lines_move_once(spark):
+    # Made-up lines: one is missing twice, one is stored too often, one is only in another day's folder.
+    stored = [("a", "2018-10-01")] * 3 + [("b", "2018-10-01")] * 25_000 + [("c", "2018-10-02"), ("", "unknown")]
+    found = [("a", "2018-10-01", 5, 3), ("b", "2018-10-01", 24_999, 25_000), ("c", "2018-10-01", 0, 1), ("d", "2018-10-02", 1, 0)]
+    right = repaired_lines(spark.createDataFrame(stored, "value string, dt string"), spark.createDataFrame(found, "value string, dt string, received bigint, stored bigint"))
+    assert right._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    counts = {(row["dt"], row["value"]): row["count"] for row in right.groupBy("dt", "value").count().collect()}
+    assert counts == {("2018-10-01", "a"): 5, ("2018-10-01", "b"): 24_999, ("2018-10-02", "c"): 1, ("2018-10-02", "d"): 1, ("unknown", ""): 1}
