@@ -21,7 +21,7 @@ from shoptrail.sources.lines import parse_purchases
 from shoptrail.sources.tables import CatalogTarget
 from shoptrail.streaming import jobs
 from shoptrail.streaming.merge import merge_totals, read_totals
-from shoptrail.streaming.source import read_line_stream
+from shoptrail.streaming.source import LINE_SCHEMA, read_line_stream
 from tests.test_ranges import _dims
 
 LINES = [
@@ -267,3 +267,25 @@ def test_daily_run_repeats_on_one_database(spark, tmp_dir):
             assert sorted(tuple(map(str, r)) for r in saved.withColumn(saved.columns[-1], F.col(saved.columns[-1]).cast("double")).collect()) == rows
             assert spark.table(f"{db}_export.{name}").count() == len(rows)
         assert stored.count() == want["ex6"].count()
+
+
+def test_small_files_are_shared_by_all_cores(spark, tmp_dir):
+    from shoptrail.streaming.source import sharing_files
+
+    spark.range(500_000).coalesce(1).write.parquet(f"{tmp_dir}/spool")
+    tasks = lambda: spark.read.parquet(f"{tmp_dir}/spool").rdd.getNumPartitions()
+    alone = tasks()
+    with sharing_files(spark):
+        assert tasks() > alone
+    assert tasks() == alone
+
+
+def test_merges_use_no_more_partitions_than_cores(spark, tmp_dir, monkeypatch):
+    from shoptrail.streaming import merge
+
+    used = []
+    monkeypatch.setattr(merge, "merge_totals", lambda session, *_, **__: used.append(session.conf.get("spark.sql.shuffle.partitions")))
+    spark.createDataFrame([("a,1.0,2018-09-01 00:00:00+0000,TV,1.1.1.1", "", None)], LINE_SCHEMA).write.parquet(f"{tmp_dir}/spool")
+    wait(jobs.backfill_daily_totals(read_line_stream(spark, f"{tmp_dir}/spool"), f"{tmp_dir}/table", f"{tmp_dir}/checkpoint"))
+    assert used == [str(spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
