@@ -286,6 +286,6 @@ def test_merges_use_no_more_partitions_than_cores(spark, tmp_dir, monkeypatch):
     used = []
     monkeypatch.setattr(merge, "merge_totals", lambda session, *_, **__: used.append(session.conf.get("spark.sql.shuffle.partitions")))
     spark.createDataFrame([("a,1.0,2018-09-01 00:00:00+0000,TV,1.1.1.1", "", None)], LINE_SCHEMA).write.parquet(f"{tmp_dir}/spool")
-    wait(jobs.backfill_daily_totals(read_line_stream(spark, f"{tmp_dir}/spool"), f"{tmp_dir}/table", f"{tmp_dir}/checkpoint"))
+    jobs.wait(jobs.backfill_daily_totals(read_line_stream(spark, f"{tmp_dir}/spool"), f"{tmp_dir}/table", f"{tmp_dir}/checkpoint"))
     assert used == [str(spark.sparkContext.defaultParallelism)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
